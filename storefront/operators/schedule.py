@@ -65,7 +65,10 @@ def with_week(businesses: DataFrame) -> DataFrame:
     for day in DAYS:
         opening, closing = parse_span(day_span("hours", day))
         parsed += [opening.alias(_open_col(day)), closing.alias(_close_col(day))]
-    return businesses.select("*", *parsed)
+    # A one-element ``inline`` materialises the parsed minutes: a filter on
+    # them stays above this point instead of being pushed below and repeating
+    # the span parsing for every reference in the generated code.
+    return businesses.select("*", F.inline(F.array(F.struct(*parsed))))
 
 
 def _days(df: DataFrame) -> list[tuple[Column, Column]]:
