@@ -52,3 +52,24 @@ def zero_filled_histogram(spark, counts: DataFrame, low: int = -1, high: int = 5
     in_range = counts.filter(F.col("cool").between(low, high))
     return (values.join(in_range, "cool", "left")
             .select("cool", F.coalesce(F.col("reviews"), F.lit(0)).cast("bigint").alias("reviews")))
+
+
+# Reference SQL (DuckDB) over a view named ``reviews``.
+
+COOL_REVIEWS_PER_BUSINESS_SQL = """
+SELECT business_id, CAST(count(*) AS BIGINT) AS cool_reviews
+FROM reviews WHERE cool > 0 AND business_id IS NOT NULL
+GROUP BY business_id
+"""
+
+COOL_VOTES_PER_BUSINESS_SQL = """
+SELECT business_id, CAST(sum(cool) AS BIGINT) AS cool_votes
+FROM reviews WHERE cool > 0 AND business_id IS NOT NULL
+GROUP BY business_id
+"""
+
+VOTE_HISTOGRAM_SQL = """
+SELECT v.cool, CAST(count(r.cool) AS BIGINT) AS reviews
+FROM range(-1, 503) AS v(cool) LEFT JOIN reviews r ON r.cool = v.cool
+GROUP BY v.cool
+"""

@@ -156,3 +156,63 @@ def parsed_clock_times(businesses: DataFrame) -> DataFrame:
                     (F.col("o") * 60).cast("bigint").alias("open_clock_seconds"),
                     (closing_clock_minutes(F.col("o"), F.col("c")) * 60).cast("bigint")
                     .alias("close_clock_seconds")))
+
+
+# Reference SQL (DuckDB) over a view named ``businesses``: one row per
+# (business row, day) parsed in SQL, an independent formulation of the above.
+
+DAILY_OPEN_SECONDS_SQL = r"""
+WITH spans AS (
+  SELECT business_id, day, hours[day] AS span,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 1) AS INTEGER) AS oh,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 2) AS INTEGER) AS om,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 3) AS INTEGER) AS ch,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 4) AS INTEGER) AS cm
+  FROM businesses CROSS JOIN (VALUES ('Monday'), ('Tuesday'), ('Wednesday'), ('Thursday'),
+                                     ('Friday'), ('Saturday'), ('Sunday')) AS d(day)
+  WHERE hours IS NOT NULL
+),
+parsed AS (
+  SELECT business_id, day, span,
+         CASE WHEN oh BETWEEN 0 AND 23 AND om BETWEEN 0 AND 59 AND ch BETWEEN 0 AND 23 AND cm BETWEEN 0 AND 59
+              THEN oh * 60 + om END AS open_minute,
+         CASE WHEN oh BETWEEN 0 AND 23 AND om BETWEEN 0 AND 59 AND ch BETWEEN 0 AND 23 AND cm BETWEEN 0 AND 59
+              THEN ch * 60 + cm END AS close_minute
+  FROM spans
+)
+SELECT business_id, day, span, open_minute, close_minute,
+       CAST(60 * CASE WHEN open_minute IS NULL THEN 0
+                      WHEN close_minute = 0 OR close_minute < open_minute THEN close_minute + 1440 - open_minute
+                      ELSE close_minute - open_minute END AS BIGINT) AS open_seconds
+FROM parsed
+"""
+
+WEEKLY_OPEN_CLOSED_SECONDS_SQL = r"""
+WITH base AS (SELECT row_number() OVER () AS rid, * FROM businesses WHERE hours IS NOT NULL),
+spans AS (
+  SELECT rid, business_id, state, city, postal_code,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 1) AS INTEGER) AS oh,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 2) AS INTEGER) AS om,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 3) AS INTEGER) AS ch,
+         TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 4) AS INTEGER) AS cm
+  FROM base CROSS JOIN (VALUES ('Monday'), ('Tuesday'), ('Wednesday'), ('Thursday'),
+                               ('Friday'), ('Saturday'), ('Sunday')) AS d(day)
+),
+days AS (
+  SELECT rid, business_id, state, city, postal_code,
+         CASE WHEN oh BETWEEN 0 AND 23 AND om BETWEEN 0 AND 59 AND ch BETWEEN 0 AND 23 AND cm BETWEEN 0 AND 59
+              THEN oh * 60 + om END AS o,
+         CASE WHEN oh BETWEEN 0 AND 23 AND om BETWEEN 0 AND 59 AND ch BETWEEN 0 AND 23 AND cm BETWEEN 0 AND 59
+              THEN ch * 60 + cm END AS c
+  FROM spans
+),
+weekly AS (
+  SELECT rid, business_id, state, city, postal_code,
+         CAST(60 * sum(CASE WHEN o IS NULL THEN 0 WHEN c = 0 OR c < o THEN c + 1440 - o ELSE c - o END) AS BIGINT) AS open_seconds
+  FROM days GROUP BY rid, business_id, state, city, postal_code
+)
+SELECT business_id, state, city, postal_code, open_seconds, 604800 - open_seconds AS closed_seconds
+FROM weekly
+"""
+
+ACTIVE_BUSINESSES_SQL = "SELECT * FROM businesses WHERE is_open = 1"

@@ -119,3 +119,50 @@ def dedupe_business_ids(businesses: DataFrame) -> DataFrame:
             .agg(picked.alias("_row"), F.count(F.lit(1)).cast("bigint").alias("copies"))
             .select("business_id", "_row.state", "_row.city", "_row.postal_code",
                     "_row.is_open", "_row.hours", "copies"))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+
+MISSING_DAY_EXAMPLES_SQL = """
+WITH q AS (SELECT business_id FROM businesses
+           WHERE hours IS NOT NULL AND NOT map_contains(hours, 'Sunday'))
+SELECT business_id, (SELECT CAST(count(*) AS BIGINT) FROM q) AS missing
+FROM (SELECT DISTINCT business_id FROM q ORDER BY business_id LIMIT 4)
+"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT business_id, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE cool > 0) AS BIGINT) AS cool_reviews
+FROM reviews
+WHERE business_id IS NOT NULL
+  AND business_id NOT IN (SELECT business_id FROM businesses WHERE business_id IS NOT NULL)
+GROUP BY business_id
+"""
+
+DUPLICATE_BUSINESS_IDS_SQL = """
+WITH v AS (
+  SELECT DISTINCT business_id, name, address, city, state, postal_code, latitude, longitude,
+         stars, review_count, is_open, list_sort(map_entries(attributes)) AS attributes,
+         categories, list_sort(map_entries(hours)) AS hours
+  FROM businesses
+),
+c AS (SELECT business_id, count(*) AS copies FROM businesses GROUP BY business_id HAVING count(*) >= 2)
+SELECT c.business_id, CAST(c.copies AS BIGINT) AS copies,
+       CAST((SELECT count(*) FROM v WHERE v.business_id = c.business_id) AS BIGINT) AS versions
+FROM c
+"""
+
+HOURS_PARSE_FAILURES_SQL = r"""
+SELECT day,
+       CAST(count(hours[day]) AS BIGINT) AS listed,
+       CAST(count(hours[day]) FILTER (WHERE (
+            TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 1) AS INTEGER) BETWEEN 0 AND 23
+        AND TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 2) AS INTEGER) BETWEEN 0 AND 59
+        AND TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 3) AS INTEGER) BETWEEN 0 AND 23
+        AND TRY_CAST(regexp_extract(hours[day], '^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$', 4) AS INTEGER) BETWEEN 0 AND 59
+       ) IS NOT TRUE) AS BIGINT) AS unparsed
+FROM (SELECT * FROM businesses WHERE hours IS NOT NULL)
+CROSS JOIN (VALUES ('Monday'), ('Tuesday'), ('Wednesday'), ('Thursday'),
+                   ('Friday'), ('Saturday'), ('Sunday')) AS d(day)
+GROUP BY day
+"""
