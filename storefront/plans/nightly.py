@@ -19,8 +19,8 @@ executor never forces a re-parse of the raw lines):
    only when all its tasks finish, so a rerun after a stopped or failed run
    replaces each output wholly, never partially or twice.
 
-Run it with ``spark-submit -m storefront.plans.nightly --input_businesses ...``
-or ``python -m storefront.plans.nightly`` (see ``main``).
+Run it with ``spark-submit --py-files storefront.zip storefront/plans/nightly.py
+--input_businesses ...`` or ``python -m storefront.plans.nightly`` (see ``main``).
 """
 
 from __future__ import annotations
