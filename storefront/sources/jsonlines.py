@@ -23,16 +23,18 @@ A repeated key keeps its last value. In accepted records a field that is
 absent or of another JSON type is null, except that an integer fills a
 floating-point field.
 
-How it runs: each line is parsed once by Spark's JSON reader into a
-``VARIANT`` (``from_json`` with the variant type), which keeps each value's
-JSON type, so type checks are cheap lookups. To tell "exactly one JSON text"
-from "a JSON text followed by more", the line is parsed wrapped in ``[ ]``:
-trailing text then either breaks the array or adds elements. The one form that
-survives that wrapper -- trailing text starting with ``]`` -- needs a ``]`` in
-the line, and only such lines get a second parse wrapped in ``{"k": }``,
-which that form breaks. Number tokens the JSON reader accepts beyond ``NaN``
-and ``Infinity`` (``+Infinity``, ``+INF``, ``-INF``) are looked for outside
-string literals, only on lines that contain them at all.
+How it runs: each line is parsed once by Spark's JSON reader (``from_json``)
+into a struct holding every record field as a ``VARIANT``, which keeps each
+value's JSON type, so the type checks are cheap lookups on the parsed value.
+To tell "exactly one JSON text" from "a JSON text followed by more", the line
+is parsed wrapped in ``[ ]``: trailing text then either breaks the array or
+adds elements. The one form that survives that wrapper -- trailing text
+starting with ``]`` -- needs a ``]`` in the line, and only such lines get a
+second parse wrapped in ``{"k": }``, which that form breaks. Number tokens the
+JSON reader accepts beyond ``NaN`` and ``Infinity`` (``+Infinity``, ``+INF``,
+``-INF``) are looked for outside string literals, only on lines that contain
+them at all. Substring tests use byte search (``contains``), and every
+intermediate value is computed once in its own projection.
 """
 
 from __future__ import annotations
@@ -109,20 +111,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
             .select((F.col("_offset") + in_partition).cast("bigint").alias("line_no"), "value"))
 
 
-def _single_json_text(value: Column) -> tuple[Column, Column]:
-    """(is exactly one JSON text, the parsed value as a variant)."""
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", JSON_OPTIONS)
+def _wrapped_parse(value: Column) -> Column:
+    """The line parsed as the elements of ``[<line>]`` (null if that is not JSON)."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<variant>", JSON_OPTIONS)
+
+
+def _single_json_text(value: Column, wrapped: Column) -> Column:
+    """Whether ``value`` is exactly one JSON text, given its ``_wrapped_parse``."""
     one_value = wrapped.isNotNull() & (F.size(wrapped) == 1)
     no_early_close = F.when(
-        F.instr(value, "]") == 0, F.lit(True)
+        ~value.contains("]"), F.lit(True)
     ).otherwise(
         F.from_json(F.concat(F.lit('{"k":'), value, F.lit("}")), "variant", JSON_OPTIONS).isNotNull())
     strings_blanked = F.regexp_replace(F.regexp_replace(value, r"(?s)\\.", "_"), r'"[^"]*"', '""')
+    may_hold_extra = value.contains("INF") | value.contains("+Infinity")
     no_extra_tokens = F.when(
-        ~value.rlike(_EXTRA_NUMBER_TOKENS), F.lit(True)
+        ~may_hold_extra, F.lit(True)
     ).otherwise(~strings_blanked.rlike(_EXTRA_NUMBER_TOKENS))
-    is_json = F.coalesce(one_value & no_early_close & no_extra_tokens, F.lit(False))
-    return is_json, F.get(wrapped, 0)
+    return F.coalesce(one_value & no_early_close & no_extra_tokens, F.lit(False))
 
 
 def _number_text(value: Column, name: str) -> Column:
@@ -131,14 +137,14 @@ def _number_text(value: Column, name: str) -> Column:
     return F.from_json(value, f"`{name}` string", JSON_OPTIONS)[name]
 
 
-def _kind(v: Column, written: Column | None = None) -> Column:
-    """JSON type of a variant value: absent, null, string, integer, fraction, ...
+def _kind(v: Column, t: Column, written: Column | None = None) -> Column:
+    """JSON type of a variant value ``v`` whose ``schema_of_variant`` is ``t``:
+    absent, null, string, boolean, integer, fraction, object, array.
 
     A variant stores ``2.0`` like the integer ``2`` (a decimal of scale 0), and
     very large integers the same way. For those values only, ``written`` --
     the number's text in the line -- tells a fraction from an integer.
     """
-    t = F.schema_of_variant(v)
     whole_decimal = t.rlike(r"^DECIMAL\(\d+,0\)$")
     if written is None:
         integer = (t == "BIGINT") | whole_decimal
@@ -168,10 +174,6 @@ def _typed(v: Column, kind: Column, dtype: str) -> Column:
     return F.when(ok, F.try_variant_get(v, "$", dtype))
 
 
-def _field(record: Column, name: str) -> Column:
-    return F.try_variant_get(record, f"$.{name}", "variant")
-
-
 def _require_string(kind: Column) -> Column:
     return (F.when(kind.isin("absent", "null"), F.lit("missing_field"))
             .when(kind != "string", F.lit("bad_type")))
@@ -183,19 +185,37 @@ def _first(*reasons: Column) -> Column:
 
 def _classify(lines: DataFrame, fields, record_reason) -> DataFrame:
     """Parse each line once; add ``reason`` (null when accepted) and the typed fields."""
-    is_json, record = _single_json_text(F.col("value"))
-    parsed = lines.select("line_no", "value", is_json.alias("_is_json"),
-                          F.when(is_json, record).alias("_record"))
-    is_object = F.col("value").rlike(r"^[ \t\n\r]*\{")
     names = [name for name, _ in fields]
+    # Object lines are parsed straight into a struct holding each record field
+    # as a variant (absent fields are null, JSON nulls are variant nulls), so
+    # no field has to be looked up again. The parse is its own projection and
+    # is referenced as a column from here on: each line is parsed once however
+    # many checks read the result. Lines that do not start with "{" (rare) get
+    # a generic parse instead, to tell "not JSON" from "not an object".
+    record_type = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
+    value = F.col("value")
+    wrapped = lines.select(
+        "line_no", "value",
+        F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{record_type}>",
+                    JSON_OPTIONS).alias("_wrapped"),
+        value.rlike(r"^[ \t\n\r]*\{").alias("_is_object"))
+    is_json = (F.when(F.col("_is_object"), _single_json_text(value, F.col("_wrapped")))
+               .otherwise(_single_json_text(value, _wrapped_parse(value))))
+    parsed = wrapped.select("line_no", "value", "_is_object", is_json.alias("_is_json"),
+                            F.get(F.col("_wrapped"), 0).alias("_first"))
     with_fields = parsed.select(
-        "line_no", "value", "_is_json", is_object.alias("_is_object"),
-        *[_field(F.col("_record"), n).alias(f"_v_{n}") for n in names])
+        "line_no", "value", "_is_json", "_is_object",
+        *[F.when(F.col("_is_json") & F.col("_is_object"), F.col("_first")[n]).alias(f"_v_{n}")
+          for n in names])
+    # Each field's variant type name is computed once, in its own projection;
+    # the type tests below then compare short strings.
+    with_types = with_fields.select(
+        "*", *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
     integer_fields = {n for n, dtype in fields if dtype in ("bigint", "int")}
-    kinds = {n: _kind(F.col(f"_v_{n}"),
+    kinds = {n: _kind(F.col(f"_v_{n}"), F.col(f"_t_{n}"),
                       _number_text(F.col("value"), n) if n in integer_fields else None)
              for n in names}
-    with_kinds = with_fields.select("*", *[k.alias(f"_k_{n}") for n, k in kinds.items()])
+    with_kinds = with_types.select("*", *[k.alias(f"_k_{n}") for n, k in kinds.items()])
     kind = {n: F.col(f"_k_{n}") for n in names}
     value = {n: F.col(f"_v_{n}") for n in names}
     reason = (F.when(~F.col("_is_json"), F.lit("not_json"))
