@@ -37,17 +37,41 @@ def day_span(hours: Column | str, day: str) -> Column:
     return hours.getItem(day)
 
 
-def _part(span: Column, group: int) -> Column:
-    return F.regexp_extract(span, SPAN_PATTERN, group).try_cast("int")
+def span_numbers(span: Column) -> Column:
+    """The four numbers of a well-formed span as text, or null.
 
+    One pattern match checks the shape and one pass collects the digit runs;
+    evaluate this once per span in its own projection and derive the minutes
+    from the result with ``span_minutes``.
+    """
+    return F.when(span.rlike(SPAN_PATTERN), F.regexp_extract_all(span, F.lit("[0-9]+"), 0))
 
-def parse_span(span: Column) -> tuple[Column, Column]:
-    """(opening, closing) minutes since midnight, both null unless the span parses."""
-    oh, om, ch, cm = (_part(span, g) for g in (1, 2, 3, 4))
+
+def span_parts(numbers: Column) -> list[Column]:
+    """Opening hour, opening minute, closing hour, closing minute from
+    ``span_numbers`` as integers (null when absent or out of integer range)."""
+    return [F.get(numbers, i).try_cast("int") for i in range(4)]
+
+
+def minutes_from_parts(oh: Column, om: Column, ch: Column, cm: Column) -> tuple[Column, Column]:
+    """(opening, closing) minutes since midnight; both null unless hours are
+    0-23 and minutes 0-59 at both ends."""
     valid = (oh.between(0, 23) & om.between(0, 59) & ch.between(0, 23) & cm.between(0, 59))
-    opening = F.when(valid, oh * 60 + om)
-    closing = F.when(valid, ch * 60 + cm)
-    return opening, closing
+    return F.when(valid, oh * 60 + om), F.when(valid, ch * 60 + cm)
+
+
+def span_minutes(numbers: Column) -> tuple[Column, Column]:
+    """(opening, closing) minutes since midnight from ``span_numbers``."""
+    return minutes_from_parts(*span_parts(numbers))
+
+
+def parse_span(span: Column) -> tuple[Column, Column]:
+    """(opening, closing) minutes since midnight, both null unless the span parses.
+
+    A single-expression convenience; DataFrame transforms materialise
+    ``span_numbers`` first so the pattern runs once per span.
+    """
+    return span_minutes(span_numbers(span))
 
 
 def wraps_midnight(opening: Column, closing: Column) -> Column:

@@ -22,8 +22,10 @@ from storefront.functions.hours import (
     closing_clock_minutes,
     day_span,
     late_close_minutes,
+    minutes_from_parts,
     open_minutes,
-    parse_span,
+    span_numbers,
+    span_parts,
 )
 
 AREA = ("state", "city", "postal_code")
@@ -59,16 +61,45 @@ def report_input(businesses: DataFrame, active_only: bool = False) -> DataFrame:
     return filter_active(rows) if active_only else rows
 
 
+def _numbers_col(day: str) -> str:
+    return f"_{day.lower()}_numbers"
+
+
+def with_span_numbers(businesses: DataFrame) -> DataFrame:
+    """Add each day's ``span_numbers`` (one pattern match per day and row)."""
+    return businesses.select(
+        "*", *[span_numbers(day_span("hours", day)).alias(_numbers_col(day)) for day in DAYS])
+
+
+def _part_col(day: str, i: int) -> str:
+    return f"_{day.lower()}_{i}"
+
+
+def with_span_minutes(df: DataFrame, numbers: dict[str, str], keep: list[str],
+                      names: dict[str, tuple[str, str]]) -> DataFrame:
+    """From ``numbers`` columns (``span_numbers``), add opening and closing minutes.
+
+    Parsing runs in three small projections -- numbers, their integer parts,
+    then the minutes -- so each step is computed once and every generated
+    method stays small. The minutes come out of a one-element ``inline``,
+    which keeps later filters on them from being pushed back into the parse.
+    """
+    parts = df.select(*keep, *[p.alias(_part_col(key, i)) for key, col in numbers.items()
+                               for i, p in enumerate(span_parts(F.col(col)))])
+    minutes = []
+    for key in numbers:
+        opening, closing = minutes_from_parts(*[F.col(_part_col(key, i)) for i in range(4)])
+        open_name, close_name = names[key]
+        minutes += [opening.alias(open_name), closing.alias(close_name)]
+    return parts.select(*keep, F.inline(F.array(F.struct(*minutes))))
+
+
 def with_week(businesses: DataFrame) -> DataFrame:
     """Add parsed ``<day>_open`` and ``<day>_close`` minutes for the seven days."""
-    parsed = []
-    for day in DAYS:
-        opening, closing = parse_span(day_span("hours", day))
-        parsed += [opening.alias(_open_col(day)), closing.alias(_close_col(day))]
-    # A one-element ``inline`` materialises the parsed minutes: a filter on
-    # them stays above this point instead of being pushed below and repeating
-    # the span parsing for every reference in the generated code.
-    return businesses.select("*", F.inline(F.array(F.struct(*parsed))))
+    columns = businesses.columns
+    return with_span_minutes(with_span_numbers(businesses),
+                             {day: _numbers_col(day) for day in DAYS}, columns,
+                             {day: (_open_col(day), _close_col(day)) for day in DAYS})
 
 
 def _days(df: DataFrame) -> list[tuple[Column, Column]]:
@@ -123,21 +154,16 @@ def filter_closed_on_day(businesses: DataFrame, day: str = "Sunday") -> DataFram
 
 def daily_open_seconds(businesses: DataFrame) -> DataFrame:
     """Seven rows per business row with hours: span, parsed minutes, open seconds."""
-    rows = []
-    for day in DAYS:
-        span = day_span("hours", day)
-        opening, closing = parse_span(span)
-        rows.append(F.struct(
-            F.lit(day).alias("day"),
-            span.alias("span"),
-            opening.alias("open_minute"),
-            closing.alias("close_minute"),
-        ))
+    rows = [F.struct(F.lit(day).alias("day"), day_span("hours", day).alias("span"))
+            for day in DAYS]
     exploded = (filter_has_hours(businesses)
                 .select("business_id", F.inline(F.array(*rows))))
+    numbered = exploded.select("business_id", "day", "span", span_numbers(F.col("span")).alias("_n"))
+    parsed = with_span_minutes(numbered, {"span": "_n"}, ["business_id", "day", "span"],
+                               {"span": ("open_minute", "close_minute")})
     seconds = (open_minutes(F.col("open_minute"), F.col("close_minute")) * 60).cast("bigint")
-    return exploded.select("business_id", "day", "span", "open_minute", "close_minute",
-                           seconds.alias("open_seconds"))
+    return parsed.select("business_id", "day", "span", "open_minute", "close_minute",
+                         seconds.alias("open_seconds"))
 
 
 def parsed_clock_times(businesses: DataFrame) -> DataFrame:
@@ -146,12 +172,11 @@ def parsed_clock_times(businesses: DataFrame) -> DataFrame:
     Closing times that wrap midnight get 24 hours added, so they sort after
     every same-day close.
     """
-    rows = []
-    for day in DAYS:
-        opening, closing = parse_span(day_span("hours", day))
-        rows.append(F.struct(opening.alias("o"), closing.alias("c")))
+    rows = [F.struct(day_span("hours", day).alias("_span")) for day in DAYS]
     exploded = businesses.select(*AREA, F.inline(F.array(*rows)))
-    return (exploded.filter(F.col("o").isNotNull())
+    numbered = exploded.select(*AREA, span_numbers(F.col("_span")).alias("_n"))
+    days = with_span_minutes(numbered, {"span": "_n"}, list(AREA), {"span": ("o", "c")})
+    return (days.filter(F.col("o").isNotNull())
             .select(*AREA,
                     (F.col("o") * 60).cast("bigint").alias("open_clock_seconds"),
                     (closing_clock_minutes(F.col("o"), F.col("c")) * 60).cast("bigint")

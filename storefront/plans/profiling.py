@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.hours import DAYS, parse_span
+from storefront.functions.hours import DAYS
 from storefront.operators.reviews import vote_counts, zero_filled_histogram
-from storefront.operators.schedule import filter_has_hours
+from storefront.operators.schedule import filter_has_hours, with_week
 
 BUSINESS_COLUMNS = ("business_id", "name", "address", "city", "state", "postal_code",
                     "latitude", "longitude", "stars", "review_count", "is_open",
@@ -90,14 +90,15 @@ def profile_duplicate_business_ids(businesses: DataFrame) -> DataFrame:
 
 def profile_hours_parse_failures(businesses: DataFrame) -> DataFrame:
     """Per day, listed spans (non-null under the exact key) and how many fail to parse."""
-    rows = filter_has_hours(businesses)
+    rows = filter_has_hours(businesses).select("hours")
+    parsed = with_week(rows)
     aggs = []
     for day in DAYS:
-        span = F.col("hours").getItem(day)
-        opening, _ = parse_span(span)
-        aggs += [F.count(span).alias(f"{day}_listed"),
-                 F.count_if(span.isNotNull() & opening.isNull()).alias(f"{day}_unparsed")]
-    counts = rows.agg(*aggs)
+        listed = F.col("hours").getItem(day).isNotNull()
+        unparsed = listed & F.col(f"{day.lower()}_open").isNull()
+        aggs += [F.count_if(listed).alias(f"{day}_listed"),
+                 F.count_if(unparsed).alias(f"{day}_unparsed")]
+    counts = parsed.agg(*aggs)
     stacked = F.array(*[F.struct(F.lit(day).alias("day"),
                                  F.col(f"{day}_listed").cast("bigint").alias("listed"),
                                  F.col(f"{day}_unparsed").cast("bigint").alias("unparsed"))
