@@ -119,6 +119,10 @@ def profile_hours_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_hours_parse_failures(tables.businesses(spark, folder))
 
 
+def profile_location_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_location_spellings(tables.businesses(spark, folder))
+
+
 # Decoding the raw deliveries.
 
 def scan_businesses(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,3 +167,40 @@ CROSS JOIN (VALUES ('Monday'), ('Tuesday'), ('Wednesday'), ('Thursday'),
                    ('Friday'), ('Saturday'), ('Sunday')) AS d(day)
 GROUP BY day
 """
+
+
+def profile_location_spellings(businesses: DataFrame) -> DataFrame:
+    """Cities spelled more than one way: the raw (state, city) spellings that
+    collapse to the same location once case and surrounding spaces are ignored.
+
+    The reports compare locations exactly, so every extra spelling splits a
+    city's rows; this profile lists those splits with the number of business
+    rows under each spelling. Rows are counted per raw spelling first (a
+    partial aggregate), and the spellings per folded location are then counted
+    over those few aggregated rows, so a city holding a large share of the
+    businesses is never gathered into one task.
+    """
+    located = businesses.filter(F.col("state").isNotNull() & F.col("city").isNotNull())
+    per_spelling = (located.groupBy("state", "city")
+                    .agg(F.count(F.lit(1)).cast("bigint").alias("businesses"))
+                    .select(F.upper(F.trim(F.col("state"))).alias("folded_state"),
+                            F.lower(F.trim(F.col("city"))).alias("folded_city"),
+                            "state", "city", "businesses"))
+    spellings = (per_spelling.groupBy("folded_state", "folded_city")
+                 .agg(F.count(F.lit(1)).cast("bigint").alias("spellings"))
+                 .filter(F.col("spellings") > 1))
+    return (per_spelling.join(spellings, ["folded_state", "folded_city"])
+            .select("folded_state", "folded_city", "state", "city", "businesses", "spellings"))
+
+
+LOCATION_SPELLINGS_SQL = """
+WITH s AS (
+  SELECT upper(trim(state)) AS folded_state, lower(trim(city)) AS folded_city, state, city,
+         CAST(count(*) AS BIGINT) AS businesses
+  FROM businesses WHERE state IS NOT NULL AND city IS NOT NULL
+  GROUP BY state, city
+)
+SELECT folded_state, folded_city, state, city, businesses, spellings
+FROM (SELECT *, CAST(count(*) OVER (PARTITION BY folded_state, folded_city) AS BIGINT) AS spellings FROM s)
+WHERE spellings > 1
+"""

@@ -24,6 +24,7 @@ SQL_CASES = [
     (jobs.profile_orphan_reviews, profiling.ORPHAN_REVIEWS_SQL),
     (jobs.profile_duplicate_business_ids, profiling.DUPLICATE_BUSINESS_IDS_SQL),
     (jobs.profile_hours_parse_failures, profiling.HOURS_PARSE_FAILURES_SQL),
+    (jobs.profile_location_spellings, profiling.LOCATION_SPELLINGS_SQL),
 ]
 
 
@@ -80,3 +81,17 @@ def test_sample_nonzero_votes_is_first_by_id(spark, folder):
     assert len(got) == 1 and got[0].review_id.encode() == first
     assert got[0] in [r for r in candidates if r.review_id.encode() == first]
     assert got[0].cool != 0
+
+
+def test_location_spellings_brute_force(spark, folder):
+    rows = [r for r in spark.read.parquet(f"{folder}/businesses.parquet").collect()
+            if r.state is not None and r.city is not None]
+    per_spelling = {}
+    for r in rows:
+        per_spelling[(r.state, r.city)] = per_spelling.get((r.state, r.city), 0) + 1
+    folded = {}
+    for (state, city), n in per_spelling.items():
+        folded.setdefault((state.strip().upper(), city.strip().lower()), []).append((state, city, n))
+    want = sorted(((fs, fc, s, c, n, len(group)) for (fs, fc), group in folded.items()
+                   if len(group) > 1 for s, c, n in group), key=repr)
+    assert rows_of(jobs.profile_location_spellings(spark, folder)) == want
