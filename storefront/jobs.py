@@ -66,6 +66,11 @@ def report_coolest_by_vote_sum(spark: SparkSession, folder: str) -> DataFrame:
                                               tables.reviews(spark, folder))
 
 
+def report_review_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_review_activity_by_month(tables.businesses(spark, folder),
+                                                   tables.reviews(spark, folder))
+
+
 # Per-business and per-day building blocks.
 
 def daily_open_seconds(spark: SparkSession, folder: str) -> DataFrame:

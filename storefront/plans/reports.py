@@ -181,6 +181,34 @@ def report_coolest_by_vote_sum(businesses: DataFrame, reviews: DataFrame,
     return _coolest(candidates, sum_cool_votes(reviews), "cool_votes")
 
 
+def business_locations(businesses: DataFrame) -> DataFrame:
+    """One (state, city) per business id: the smallest among its rows with both set."""
+    located = businesses.filter(F.col("state").isNotNull() & F.col("city").isNotNull())
+    smallest = F.min(F.struct(F.col("state"), F.col("city"))).alias("_loc")
+    return (located.groupBy("business_id").agg(smallest)
+            .select("business_id", F.col("_loc.state").alias("state"), F.col("_loc.city").alias("city")))
+
+
+def report_review_activity_by_month(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews and positively voted reviews per (state, city) and review month.
+
+    Shows whether the coolest-business ranking rests on old or recent reviews.
+    Reviews are first reduced to one row per (business, month) -- a partial
+    aggregate that collapses even a business holding a large share of all
+    reviews -- and only that is joined to the one-row-per-business locations.
+    Reviews of unknown businesses are left out; the month is ``yyyy-MM`` of the
+    review date.
+    """
+    per_business = (reviews.filter(F.col("business_id").isNotNull())
+                    .groupBy("business_id", F.substring("date", 1, 7).alias("month"))
+                    .agg(F.count(F.lit(1)).alias("_reviews"),
+                         F.count_if(F.col("cool") > 0).alias("_cool")))
+    located = per_business.join(business_locations(businesses), "business_id")
+    return (located.groupBy("state", "city", "month")
+            .agg(F.sum("_reviews").cast("bigint").alias("reviews"),
+                 F.sum("_cool").cast("bigint").alias("cool_reviews")))
+
+
 # Reference SQL (DuckDB) for the reports, over views named after the tables.
 # Rows are expanded to one row per (business row, day) and parsed there, an
 # independent formulation of the unrolled Spark expressions.
@@ -297,3 +325,16 @@ def coolest_sql(active_only: bool = False, by_sum: bool = False) -> str:
         measure="sum(cool)" if by_sum else "count(*)",
         name="cool_votes" if by_sum else "cool_reviews")
 
+
+REVIEW_ACTIVITY_BY_MONTH_SQL = """
+WITH loc AS (
+  SELECT business_id, state, city,
+         row_number() OVER (PARTITION BY business_id ORDER BY state, city) AS rn
+  FROM businesses WHERE state IS NOT NULL AND city IS NOT NULL
+)
+SELECT l.state, l.city, substr(r.date, 1, 7) AS month,
+       CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(*) FILTER (WHERE r.cool > 0) AS BIGINT) AS cool_reviews
+FROM reviews r JOIN loc l ON r.business_id = l.business_id AND l.rn = 1
+GROUP BY l.state, l.city, substr(r.date, 1, 7)
+"""

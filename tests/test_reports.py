@@ -67,3 +67,9 @@ def test_coolest_by_vote_sum_match_sql(spark, folder):
     b, r = tables.businesses(spark, folder), tables.reviews(spark, folder)
     got = rows_of(reports.report_coolest_by_vote_sum(b, r))
     assert got == duck_rows(duck(folder), reports.coolest_sql(by_sum=True))
+
+
+def test_review_activity_by_month_match_sql(spark, folder):
+    b, r = tables.businesses(spark, folder), tables.reviews(spark, folder)
+    got = rows_of(reports.report_review_activity_by_month(b, r))
+    assert got == duck_rows(duck(folder), reports.REVIEW_ACTIVITY_BY_MONTH_SQL) and got
