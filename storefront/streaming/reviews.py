@@ -14,8 +14,10 @@ folder per micro-batch (``batch_id=N``) with ``overwrite``: a batch replayed
 after a failure rewrites its own folder, so no row is ever counted twice.
 Running aggregates are emitted in ``update`` mode: each batch folder holds
 the new totals of the keys that batch touched, and the current table is the
-latest total per key (``latest_totals``). State is one row per key (per
-business, or per vote value), bounded by the keys, not by the reviews.
+latest total per key (``latest_totals``); every few batches the totals are
+folded into a snapshot, so reading stays bounded by the number of keys. State
+is one row per key (per business, or per vote value), bounded by the keys, not
+by the reviews.
 
 The ``*_job`` functions run a query over a folder's tables until all present
 input is processed (``availableNow``) and return the resulting table.
@@ -55,12 +57,12 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batch folders under ``root`` as one table (with ``batch_id``).
+def read_batches(spark: SparkSession, root: str, schema: str, partition: str = "batch_id") -> DataFrame:
+    """All batch folders under ``root`` as one table (with the ``partition`` column).
 
     Before the first batch has been written the table is empty.
     """
-    full = f"{schema}, batch_id bigint"
+    full = f"{schema}, {partition} bigint"
     try:
         return spark.read.schema(full).parquet(root)
     except AnalysisException as err:
@@ -69,11 +71,43 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
+DEFAULT_COMPACT_EVERY = 20
+
+
+def _max_or_none(df: DataFrame, column: str):
+    return df.agg(F.max(column)).first()[0]
+
+
 def latest_totals(spark: SparkSession, root: str, key: str, value: str, schema: str) -> DataFrame:
-    """The most recent total per key across the update batches under ``root``."""
-    batches = read_batches(spark, root, schema)
-    return (batches.groupBy(key)
-            .agg(F.max_by(F.col(value), F.col("batch_id")).alias(value)))
+    """The most recent total per key: the newest snapshot plus the updates after it.
+
+    Update batches live in ``root/updates/batch_id=N``; every few batches they
+    are folded into ``root/snapshots/upto=N`` (one row per key), so a reader
+    touches one snapshot and a bounded number of recent batches however long
+    the stream has run. A snapshot is chosen by the rows it holds, so an empty
+    or unfinished snapshot folder is never taken for a complete one.
+    """
+    snapshots = read_batches(spark, f"{root}/snapshots", schema, partition="upto")
+    upto = _max_or_none(snapshots, "upto")
+    updates = read_batches(spark, f"{root}/updates", schema)
+    if upto is None:
+        pieces = updates
+    else:
+        base = (snapshots.filter(F.col("upto") == upto)
+                .select(key, value, F.col("upto").alias("batch_id")))
+        pieces = base.unionByName(updates.filter(F.col("batch_id") > upto))
+    return pieces.groupBy(key).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
+
+
+def write_update(batch: DataFrame, batch_id: int, root: str, key: str, value: str, schema: str,
+                 compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
+    """Record one batch of new totals; every ``compact_every`` batches, fold all
+    totals so far into a snapshot. Both writes are idempotent per batch id."""
+    spark = batch.sparkSession
+    batch.write.mode("overwrite").parquet(_batch_path(f"{root}/updates", batch_id))
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        totals = latest_totals(spark, root, key, value, schema)
+        totals.write.mode("overwrite").parquet(f"{root}/snapshots/upto={batch_id}")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -120,12 +154,16 @@ def stream_scan_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Running aggregates.
 
-def _start_totals(rows: DataFrame, key: str, value: str, output: str, checkpoint: str,
-                  available_now: bool) -> StreamingQuery:
+COUNTS_SCHEMA = "business_id string, cool_reviews bigint"
+HISTOGRAM_SCHEMA = "cool bigint, reviews bigint"
+
+
+def _start_totals(rows: DataFrame, key: str, value: str, schema: str, output: str,
+                  checkpoint: str, available_now: bool, compact_every: int) -> StreamingQuery:
     totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias(value))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        write_update(batch, batch_id, output, key, value, schema, compact_every)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -134,26 +172,29 @@ def _start_totals(rows: DataFrame, key: str, value: str, output: str, checkpoint
 
 
 def start_cool_review_counts(reviews: DataFrame, output: str, checkpoint: str,
-                             available_now: bool = False) -> StreamingQuery:
+                             available_now: bool = False,
+                             compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Running number of reviews with ``cool > 0`` per non-null business id."""
     rows = reviews.filter((F.col("cool") > 0) & F.col("business_id").isNotNull()).select("business_id")
-    return _start_totals(rows, "business_id", "cool_reviews", output, checkpoint, available_now)
+    return _start_totals(rows, "business_id", "cool_reviews", COUNTS_SCHEMA, output, checkpoint,
+                         available_now, compact_every)
 
 
 def start_vote_histogram(reviews: DataFrame, output: str, checkpoint: str,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False,
+                         compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Running number of reviews per non-null cool value."""
     rows = reviews.filter(F.col("cool").isNotNull()).select("cool")
-    return _start_totals(rows, "cool", "reviews", output, checkpoint, available_now)
+    return _start_totals(rows, "cool", "reviews", HISTOGRAM_SCHEMA, output, checkpoint,
+                         available_now, compact_every)
 
 
 def cool_review_counts(spark: SparkSession, output: str) -> DataFrame:
-    return latest_totals(spark, output, "business_id", "cool_reviews",
-                         "business_id string, cool_reviews bigint")
+    return latest_totals(spark, output, "business_id", "cool_reviews", COUNTS_SCHEMA)
 
 
 def vote_histogram_table(spark: SparkSession, output: str, low: int = -1, high: int = 502) -> DataFrame:
-    counts = latest_totals(spark, output, "cool", "reviews", "cool bigint, reviews bigint")
+    counts = latest_totals(spark, output, "cool", "reviews", HISTOGRAM_SCHEMA)
     return zero_filled_histogram(spark, counts, low, high)
 
 
@@ -180,7 +221,8 @@ def coolest_from_counts(candidates: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def start_coolest_closed_sunday(businesses: DataFrame, reviews: DataFrame, output: str,
-                                checkpoint: str, available_now: bool = False) -> StreamingQuery:
+                                checkpoint: str, available_now: bool = False,
+                                compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Maintain per-candidate counts from the review stream and rebuild the report.
 
     Reviews are joined to the (static) candidates first, so state is kept only
@@ -189,7 +231,10 @@ def start_coolest_closed_sunday(businesses: DataFrame, reviews: DataFrame, outpu
     of businesses -- and written to ``report/batch_id=N``.
     """
     spark = reviews.sparkSession
-    candidates = closed_on_day_candidates(businesses)
+    # The candidates are fixed for the run: computed once and kept as a table
+    # beside the outputs, instead of re-reading the listings every batch.
+    closed_on_day_candidates(businesses).write.mode("overwrite").parquet(f"{output}/candidates")
+    candidates = spark.read.parquet(f"{output}/candidates")
     rows = (reviews.filter((F.col("cool") > 0) & F.col("business_id").isNotNull())
             .select("business_id")
             .join(candidates.select("business_id"), "business_id"))
@@ -197,7 +242,8 @@ def start_coolest_closed_sunday(businesses: DataFrame, reviews: DataFrame, outpu
     counts_root, report_root = f"{output}/counts", f"{output}/report"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(counts_root, batch_id))
+        write_update(batch, batch_id, counts_root, "business_id", "cool_reviews", COUNTS_SCHEMA,
+                     compact_every)
         report = coolest_from_counts(candidates, cool_review_counts(spark, counts_root))
         report.write.mode("overwrite").parquet(_batch_path(report_root, batch_id))
 

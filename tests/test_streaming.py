@@ -78,3 +78,15 @@ def test_ingestion_keeps_each_line_once(spark, sf_small, tmp_path):
     assert rows_of(got) == rows_of(want)
     lines = tables.review_lines(spark, sf_small).count()
     assert got.count() + spark.read.parquet(quarantine).count() == lines
+
+
+def test_compacted_totals_match_batch(spark, sf_small, tmp_path):
+    landing, files = _landing(tmp_path, sf_small, "reviews", parts=4)
+    out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    for path in files:
+        os.replace(path, landing / os.path.basename(path))
+        stream = sr.read_stream(spark, str(landing), sr.REVIEW_SCHEMA)
+        sr._run(sr.start_cool_review_counts(stream, out, ckpt, available_now=True, compact_every=2))
+    assert os.path.isdir(os.path.join(out, "snapshots"))
+    batch = tables.reviews(spark, sf_small)
+    assert rows_of(sr.cool_review_counts(spark, out)) == rows_of(count_reviews_per_business(batch))
