@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storefront.operators import reviews as review_ops
 from storefront.operators import schedule
 from storefront.plans import profiling, reports
-from storefront.sources import jsonlines, tables
+from storefront.session import new_run_dir
+from storefront.sources import delimited, jsonlines, tables
 
 
 # Location reports.
@@ -71,8 +72,57 @@ def report_review_activity_by_month(spark: SparkSession, folder: str) -> DataFra
                                                    tables.reviews(spark, folder))
 
 
+def join_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scored_candidates(tables.businesses(spark, folder), tables.reviews(spark, folder))
+
+
+def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekly_open_percentiles(tables.businesses(spark, folder))
+
+
+def count_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.businesses_per_city(tables.businesses(spark, folder))
+
+
+def filter_open_past(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.open_past_businesses(tables.businesses(spark, folder))
+
+
 # Per-business and per-day building blocks.
 
+def filter_has_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule.filter_has_hours(tables.businesses(spark, folder))
+
+
+def flatten_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule.flatten_hours(tables.businesses(spark, folder))
+
+
+def parse_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule.parse_hours(tables.businesses(spark, folder))
+
+
+def filter_closed_on_day(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule.filter_closed_on_day(tables.businesses(spark, folder))
+
+
+def filter_cool_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return review_ops.filter_cool_reviews(tables.reviews(spark, folder))
+
+
+def format_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """The open-late report rendered as ``;``-delimited lines."""
+    late = reports.report_open_late(tables.businesses(spark, folder))
+    return delimited.format_delimited(late, ["state", "city", "count"])
+
+
+def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the open-late report as ``;``-delimited CSV and read it back."""
+    path = f"{new_run_dir(spark, 'report-csv')}/open_late"
+    delimited.write_report_csv(reports.report_open_late(tables.businesses(spark, folder)), path)
+    back = delimited.read_report_csv(spark, path, "state string, city string, count bigint")
+    return back.fillna("", subset=["state", "city"])
+
 def daily_open_seconds(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.daily_open_seconds(tables.businesses(spark, folder))
 

@@ -73,3 +73,5 @@ SELECT v.cool, CAST(count(r.cool) AS BIGINT) AS reviews
 FROM range(-1, 503) AS v(cool) LEFT JOIN reviews r ON r.cool = v.cool
 GROUP BY v.cool
 """
+
+COOL_REVIEWS_SQL = "SELECT * FROM reviews WHERE cool > 0"

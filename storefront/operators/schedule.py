@@ -65,6 +65,22 @@ def _numbers_col(day: str) -> str:
     return f"_{day.lower()}_numbers"
 
 
+def flatten_hours(businesses: DataFrame) -> DataFrame:
+    """Id, location and the raw span of each day as ``hours_monday`` .. ``hours_sunday``.
+
+    Day names are matched exactly; a missing day is null.
+    """
+    return businesses.select("business_id", *AREA,
+                             *[day_span("hours", d).alias(f"hours_{d.lower()}") for d in DAYS])
+
+
+def parse_hours(businesses: DataFrame) -> DataFrame:
+    """Id, location and the parsed ``<day>_open`` / ``<day>_close`` minutes."""
+    week = with_week(businesses.select("business_id", *AREA, "hours"))
+    return week.select("business_id", *AREA,
+                       *[c for d in DAYS for c in (_open_col(d), _close_col(d))])
+
+
 def with_span_numbers(businesses: DataFrame) -> DataFrame:
     """Add each day's ``span_numbers`` (one pattern match per day and row)."""
     return businesses.select(
@@ -241,3 +257,18 @@ FROM weekly
 """
 
 ACTIVE_BUSINESSES_SQL = "SELECT * FROM businesses WHERE is_open = 1"
+
+HAS_HOURS_SQL = "SELECT * FROM businesses WHERE hours IS NOT NULL"
+
+FLATTEN_HOURS_SQL = """
+SELECT business_id, state, city, postal_code,
+       hours['Monday'] AS hours_monday, hours['Tuesday'] AS hours_tuesday,
+       hours['Wednesday'] AS hours_wednesday, hours['Thursday'] AS hours_thursday,
+       hours['Friday'] AS hours_friday, hours['Saturday'] AS hours_saturday,
+       hours['Sunday'] AS hours_sunday
+FROM businesses
+"""
+
+CLOSED_ON_SUNDAY_SQL = """
+SELECT * FROM businesses WHERE hours IS NOT NULL AND hours['Sunday'] IS NULL
+"""

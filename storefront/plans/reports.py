@@ -157,12 +157,59 @@ def closed_on_day_candidates(businesses: DataFrame, day: str = "Sunday",
             .select("business_id", *[F.col(f"_area.{k}").alias(k) for k in AREA]))
 
 
+def join_review_counts(candidates: DataFrame, per_business: DataFrame,
+                       measure: str = "cool_reviews") -> DataFrame:
+    """Left join of one-row-per-id candidates to per-business measures.
+
+    A candidate without reviews gets 0; measures of ids that are not
+    candidates are dropped.
+    """
+    return (candidates.join(per_business, "business_id", "left")
+            .withColumn(measure, F.coalesce(F.col(measure), F.lit(0)).cast("bigint")))
+
+
 def _coolest(candidates: DataFrame, per_business: DataFrame, measure: str) -> DataFrame:
-    scored = (candidates.join(per_business, "business_id", "left")
-              .withColumn(measure, F.coalesce(F.col(measure), F.lit(0)).cast("bigint")))
+    scored = join_review_counts(candidates, per_business, measure)
     return top_by_count(scored, AREA, measure).select(*AREA, "business_id", measure)
 
 
+def scored_candidates(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every Sunday-closed candidate with its number of positively voted reviews."""
+    candidates = closed_on_day_candidates(businesses)
+    return join_review_counts(candidates, count_reviews_per_business(reviews)).select(
+        "business_id", *AREA, "cool_reviews")
+
+
+def duration_percentiles(rows: DataFrame, value: str, keys: tuple[str, ...] = AREA,
+                         percents: tuple[float, ...] = PERCENTS) -> DataFrame:
+    """Exact, truncated percentiles of ``value`` per ``keys``: columns ``p<percent>``."""
+    agg = rows.groupBy(*keys).agg(exact_percentiles(F.col(value), percents).alias("_p"))
+    return agg.select(*keys, *[F.col("_p")[i].cast("bigint").alias(f"p{int(p)}")
+                               for i, p in enumerate(percents)])
+
+
+def weekly_open_percentiles(businesses: DataFrame) -> DataFrame:
+    """p50 and p95 of weekly open seconds per area (one measure of the hours report)."""
+    return duration_percentiles(with_weekly_seconds(report_input(businesses)), "open_seconds")
+
+
+def count_by(rows: DataFrame, keys: tuple[str, ...] = CITY) -> DataFrame:
+    """Rows per key; keys without rows produce no output row."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+
+
+def businesses_per_city(businesses: DataFrame) -> DataFrame:
+    """Report-input businesses (hours and a full location) per (state, city)."""
+    return count_by(report_input(businesses))
+
+
+def open_past_businesses(businesses: DataFrame, cutoff_minute: int = 21 * 60) -> DataFrame:
+    """Id and location of every report-input business open past the cutoff on any day."""
+    week = with_week(report_input(businesses).select("business_id", *AREA, "hours"))
+    flagged = week.select("business_id", *AREA, latest_close(week).alias("_close"))
+    return flagged.filter(F.col("_close") > cutoff_minute).select("business_id", *AREA)
+
+
 def report_coolest_closed_sunday(businesses: DataFrame, reviews: DataFrame,
                                  active_only: bool = False, day: str = "Sunday") -> DataFrame:
     """Per area, the business closed on ``day`` with the most positively voted reviews.
@@ -338,3 +385,68 @@ SELECT l.state, l.city, substr(r.date, 1, 7) AS month,
 FROM reviews r JOIN loc l ON r.business_id = l.business_id AND l.rn = 1
 GROUP BY l.state, l.city, substr(r.date, 1, 7)
 """
+
+
+OPEN_PAST_BUSINESSES_SQL = "WITH " + PARSED_DAYS_SQL + r""",
+late AS (
+  SELECT rid, max(CASE WHEN o IS NULL THEN NULL WHEN c = 0 OR c < o THEN 1440 ELSE c END) AS close_at
+  FROM days GROUP BY rid
+)
+SELECT b.business_id, b.state, b.city, b.postal_code
+FROM base b JOIN late l ON b.rid = l.rid
+WHERE l.close_at > 1260
+"""
+
+WEEKLY_OPEN_PERCENTILES_SQL = "WITH " + PARSED_DAYS_SQL + r""",
+weekly AS (
+  SELECT rid, state, city, postal_code,
+         60 * sum(CASE WHEN o IS NULL THEN 0 WHEN c = 0 OR c < o THEN c + 1440 - o ELSE c - o END) AS w
+  FROM days GROUP BY rid, state, city, postal_code
+)
+SELECT state, city, postal_code,
+       CAST(floor(round(quantile_cont(w, 0.5), 6)) AS BIGINT) AS p50,
+       CAST(floor(round(quantile_cont(w, 0.95), 6)) AS BIGINT) AS p95
+FROM weekly GROUP BY state, city, postal_code
+"""
+
+BUSINESSES_PER_CITY_SQL = """
+SELECT state, city, CAST(count(*) AS BIGINT) AS count
+FROM businesses
+WHERE hours IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND postal_code IS NOT NULL
+GROUP BY state, city
+"""
+
+SCORED_CANDIDATES_SQL = """
+WITH cand AS (
+  SELECT business_id, state, city, postal_code,
+         row_number() OVER (PARTITION BY business_id ORDER BY state, city, postal_code) AS rn
+  FROM businesses
+  WHERE hours IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND postal_code IS NOT NULL
+    AND hours['Sunday'] IS NULL
+),
+per_business AS (
+  SELECT business_id, count(*) AS n FROM reviews
+  WHERE cool > 0 AND business_id IS NOT NULL GROUP BY business_id
+)
+SELECT c.business_id, c.state, c.city, c.postal_code, CAST(COALESCE(p.n, 0) AS BIGINT) AS cool_reviews
+FROM cand c LEFT JOIN per_business p ON c.business_id = p.business_id
+WHERE c.rn = 1
+"""
+
+OPEN_LATE_LINES_SQL = ("SELECT state || ';' || city || ';' || CAST(count AS VARCHAR) AS line FROM ("
+                       + OPEN_LATE_BY_CITY_SQL.format(where="") + ")")
+
+
+def _parse_hours_sql() -> str:
+    pattern = r"'^\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*-\s*\+?([0-9]+)\s*:\s*\+?([0-9]+)\s*$'"
+    columns = []
+    for day in ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"):
+        g = [f"TRY_CAST(regexp_extract(hours['{day}'], {pattern}, {i}) AS INTEGER)" for i in (1, 2, 3, 4)]
+        valid = (f"{g[0]} BETWEEN 0 AND 23 AND {g[1]} BETWEEN 0 AND 59 AND "
+                 f"{g[2]} BETWEEN 0 AND 23 AND {g[3]} BETWEEN 0 AND 59")
+        columns.append(f"CASE WHEN {valid} THEN {g[0]} * 60 + {g[1]} END AS {day.lower()}_open")
+        columns.append(f"CASE WHEN {valid} THEN {g[2]} * 60 + {g[3]} END AS {day.lower()}_close")
+    return ("SELECT business_id, state, city, postal_code, " + ", ".join(columns) + " FROM businesses")
+
+
+PARSED_HOURS_SQL = _parse_hours_sql()

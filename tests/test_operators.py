@@ -9,7 +9,7 @@ from conftest import duck, duck_rows, rows_of
 from storefront import jobs
 from storefront.operators import reviews as review_ops
 from storefront.operators import schedule
-from storefront.plans import profiling
+from storefront.plans import profiling, reports
 
 FOLDERS = ["sf_tiny", "sf_small", "odd_dir"]
 
@@ -25,6 +25,17 @@ SQL_CASES = [
     (jobs.profile_duplicate_business_ids, profiling.DUPLICATE_BUSINESS_IDS_SQL),
     (jobs.profile_hours_parse_failures, profiling.HOURS_PARSE_FAILURES_SQL),
     (jobs.profile_location_spellings, profiling.LOCATION_SPELLINGS_SQL),
+    (jobs.filter_has_hours, schedule.HAS_HOURS_SQL),
+    (jobs.flatten_hours, schedule.FLATTEN_HOURS_SQL),
+    (jobs.parse_hours, reports.PARSED_HOURS_SQL),
+    (jobs.filter_open_past, reports.OPEN_PAST_BUSINESSES_SQL),
+    (jobs.filter_closed_on_day, schedule.CLOSED_ON_SUNDAY_SQL),
+    (jobs.filter_cool_reviews, review_ops.COOL_REVIEWS_SQL),
+    (jobs.duration_percentiles, reports.WEEKLY_OPEN_PERCENTILES_SQL),
+    (jobs.count_by_city, reports.BUSINESSES_PER_CITY_SQL),
+    (jobs.join_review_counts, reports.SCORED_CANDIDATES_SQL),
+    (jobs.format_delimited, reports.OPEN_LATE_LINES_SQL),
+    (jobs.write_report_csv, reports.open_late_sql()),
 ]
 
 
