@@ -72,6 +72,10 @@ def report_review_activity_by_month(spark: SparkSession, folder: str) -> DataFra
                                                    tables.reviews(spark, folder))
 
 
+def report_open_hours_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.open_hours_by_weekday(tables.businesses(spark, folder))
+
+
 def join_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scored_candidates(tables.businesses(spark, folder), tables.reviews(spark, folder))
 

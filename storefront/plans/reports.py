@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from storefront.functions.percentiles import approx_percentiles, exact_percentiles
 from storefront.operators.grouping import top_by_count
 from storefront.operators.reviews import count_reviews_per_business, sum_cool_votes
+from storefront.functions.hours import DAYS, day_span, open_minutes, span_numbers
 from storefront.operators.schedule import (
     AREA,
     CITY,
@@ -44,6 +45,7 @@ from storefront.operators.schedule import (
     latest_close,
     parsed_clock_times,
     report_input,
+    with_span_minutes,
     with_week,
     with_weekly_seconds,
 )
@@ -228,6 +230,30 @@ def report_coolest_by_vote_sum(businesses: DataFrame, reviews: DataFrame,
     return _coolest(candidates, sum_cool_votes(reviews), "cool_votes")
 
 
+def open_hours_by_weekday(businesses: DataFrame) -> DataFrame:
+    """Per (state, city) and weekday: report-input businesses, how many list a
+    parseable span that day, their share, and the median open seconds of those.
+
+    The seven days become rows with a narrow ``inline`` (no shuffle); the
+    aggregate then has a partial stage, and the median keeps one counter per
+    distinct daily duration (at most 1,441), whatever the city's size.
+    """
+    rows = report_input(businesses)
+    days = rows.select(*CITY, F.inline(F.array(*[
+        F.struct(F.lit(d).alias("day"), day_span("hours", d).alias("_span")) for d in DAYS])))
+    numbered = days.select(*CITY, "day", span_numbers(F.col("_span")).alias("_n"))
+    parsed = with_span_minutes(numbered, {"span": "_n"}, [*CITY, "day"], {"span": ("o", "c")})
+    seconds = (open_minutes(F.col("o"), F.col("c")) * 60).cast("bigint")
+    agg = (parsed.select(*CITY, "day", F.col("o").isNotNull().alias("_open"), seconds.alias("_s"))
+           .groupBy(*CITY, "day")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("businesses"),
+                F.count_if("_open").cast("bigint").alias("open_businesses"),
+                F.percentile(F.when(F.col("_open"), F.col("_s")), F.lit(0.5)).alias("_median")))
+    return agg.select(*CITY, "day", "businesses", "open_businesses",
+                      (F.col("open_businesses") / F.col("businesses")).alias("open_share"),
+                      F.floor(F.round("_median", 6)).cast("bigint").alias("median_open_seconds"))
+
+
 def business_locations(businesses: DataFrame) -> DataFrame:
     """One (state, city) per business id: the smallest among its rows with both set."""
     located = businesses.filter(F.col("state").isNotNull() & F.col("city").isNotNull())
@@ -450,3 +476,14 @@ def _parse_hours_sql() -> str:
 
 
 PARSED_HOURS_SQL = _parse_hours_sql()
+
+OPEN_HOURS_BY_WEEKDAY_SQL = "WITH " + PARSED_DAYS_SQL + r"""
+SELECT state, city, day,
+       CAST(count(*) AS BIGINT) AS businesses,
+       CAST(count(o) AS BIGINT) AS open_businesses,
+       count(o) / count(*) AS open_share,
+       CAST(floor(round(quantile_cont(60 * CASE WHEN c = 0 OR c < o THEN c + 1440 - o ELSE c - o END, 0.5)
+                        FILTER (WHERE o IS NOT NULL), 6)) AS BIGINT) AS median_open_seconds
+FROM days
+GROUP BY state, city, day
+"""

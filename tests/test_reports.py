@@ -73,3 +73,8 @@ def test_review_activity_by_month_match_sql(spark, folder):
     b, r = tables.businesses(spark, folder), tables.reviews(spark, folder)
     got = rows_of(reports.report_review_activity_by_month(b, r))
     assert got == duck_rows(duck(folder), reports.REVIEW_ACTIVITY_BY_MONTH_SQL) and got
+
+
+def test_open_hours_by_weekday_match_sql(spark, folder):
+    got = rows_of(reports.open_hours_by_weekday(tables.businesses(spark, folder)))
+    assert got == duck_rows(duck(folder), reports.OPEN_HOURS_BY_WEEKDAY_SQL) and got
