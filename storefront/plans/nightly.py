@@ -126,10 +126,10 @@ def run_nightly(spark: SparkSession, business_lines: DataFrame, review_lines: Da
     checks.write.mode("overwrite").parquet(f"{run_dir}/postconditions")
     postconditions.enforce(spark.read.parquet(f"{run_dir}/postconditions").collect())
 
-    for name, target in (("hours_percentiles", hours_output), ("open_late", late_output),
-                         ("coolest_closed_sunday", coolest_output)):
-        published = spark.read.options(**delimited.CSV_OPTIONS).csv(stage[name])
-        delimited.write_report_csv(published, target)
+    for name, target, schema in (("hours_percentiles", hours_output, HOURS_SCHEMA),
+                                 ("open_late", late_output, LATE_SCHEMA),
+                                 ("coolest_closed_sunday", coolest_output, COOLEST_SCHEMA)):
+        delimited.write_report_csv(delimited.read_report_csv(spark, stage[name], schema), target)
     obs = Observation("rejects")
     rejects.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(rejects_output)
     rows["rejects"] = obs.get["rows"]
