@@ -10,6 +10,7 @@ directly over its own inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefront.operators import reviews as review_ops
 from storefront.operators import schedule
@@ -184,17 +185,39 @@ def profile_location_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 # Decoding the raw deliveries.
 
+def _staged_scan(spark: SparkSession, classified: DataFrame, fields, source: str) -> str:
+    path = new_run_dir(spark, f"{source}-delivery")
+    jsonlines.stage_delivery(classified, [n for n, _ in fields], path, source)
+    return path
+
+
 def scan_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return jsonlines.scan_businesses(tables.business_lines(spark, folder))
+    """Decode the business delivery; rejected lines are set aside beside it."""
+    classified = jsonlines.classify_business_lines(tables.business_lines(spark, folder))
+    path = _staged_scan(spark, classified, jsonlines.BUSINESS_FIELDS, "business")
+    return jsonlines.read_staged(spark, path, "accepted").select(
+        "line_no", *[n for n, _ in jsonlines.BUSINESS_FIELDS])
 
 
 def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return jsonlines.scan_reviews(tables.review_lines(spark, folder))
+    """Decode the review delivery; rejected lines are set aside beside it."""
+    classified = jsonlines.classify_review_lines(tables.review_lines(spark, folder))
+    path = _staged_scan(spark, classified, jsonlines.REVIEW_FIELDS, "review")
+    return jsonlines.read_staged(spark, path, "accepted").select(
+        "line_no", *[n for n, _ in jsonlines.REVIEW_FIELDS])
 
 
 def reject_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    return jsonlines.reject_bad_records(tables.business_lines(spark, folder),
-                                        tables.review_lines(spark, folder))
+    """Write the quarantine of both deliveries (warning per source) and return it."""
+    parts = []
+    for source, classify, lines in (
+            ("business", jsonlines.classify_business_lines, tables.business_lines(spark, folder)),
+            ("review", jsonlines.classify_review_lines, tables.review_lines(spark, folder))):
+        path = new_run_dir(spark, f"{source}-quarantine")
+        jsonlines.stage_delivery(classify(lines), [], path, source)
+        parts.append(jsonlines.read_staged(spark, path, "rejected")
+                     .select(F.lit(source).alias("source"), "line_no", "value", "reason"))
+    return parts[0].unionByName(parts[1])
 
 
 def reject_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:

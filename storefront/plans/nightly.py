@@ -50,32 +50,6 @@ BUSINESS_REPORT_FIELDS = ("business_id", "state", "city", "postal_code", "is_ope
 REVIEW_REPORT_FIELDS = ("business_id", "cool")
 
 
-def _stage_classified(classified: DataFrame, keep: tuple[str, ...], path: str, source: str) -> dict:
-    """Write accepted fields and rejected lines of one delivery in a single pass."""
-    obs = Observation(f"{source}_lines")
-    accepted = F.col("reason").isNull()
-    staged = classified.select(
-        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "line_no",
-        F.when(~accepted, F.col("value")).alias("value"),
-        "reason",
-        *[F.when(accepted, F.col(c)).alias(c) for c in keep])
-    staged = staged.observe(obs, F.count(F.lit(1)).alias("read"),
-                            F.count_if(accepted).alias("accepted"),
-                            F.count_if(~accepted).alias("rejected"))
-    staged.write.mode("overwrite").partitionBy("status").parquet(path)
-    counts = obs.get
-    log.info("%s lines: read %d, accepted %d, rejected %d", source,
-             counts["read"], counts["accepted"], counts["rejected"])
-    if counts["rejected"]:
-        log.warning("%s delivery: %d lines quarantined", source, counts["rejected"])
-    return counts
-
-
-def _read_staged(spark: SparkSession, path: str, status: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("status") == status).drop("status")
-
-
 def _write_counted(df: DataFrame, path: str, columns, name: str) -> int:
     obs = Observation(name)
     delimited.write_report_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, columns)
@@ -90,16 +64,16 @@ def run_nightly(spark: SparkSession, business_lines: DataFrame, review_lines: Da
     run_dir = run_dir or new_run_dir(spark, "nightly")
     staged_b, staged_r = f"{run_dir}/business_lines", f"{run_dir}/review_lines"
 
-    _stage_classified(jsonlines.classify_business_lines(business_lines),
+    jsonlines.stage_delivery(jsonlines.classify_business_lines(business_lines),
                       BUSINESS_REPORT_FIELDS, staged_b, "business")
-    _stage_classified(jsonlines.classify_review_lines(review_lines),
+    jsonlines.stage_delivery(jsonlines.classify_review_lines(review_lines),
                       REVIEW_REPORT_FIELDS, staged_r, "review")
 
-    businesses = _read_staged(spark, staged_b, "accepted").select(*BUSINESS_REPORT_FIELDS)
-    reviews = _read_staged(spark, staged_r, "accepted").select(*REVIEW_REPORT_FIELDS)
-    rejects = (_read_staged(spark, staged_b, "rejected").select(F.lit("business").alias("source"),
+    businesses = jsonlines.read_staged(spark, staged_b, "accepted").select(*BUSINESS_REPORT_FIELDS)
+    reviews = jsonlines.read_staged(spark, staged_r, "accepted").select(*REVIEW_REPORT_FIELDS)
+    rejects = (jsonlines.read_staged(spark, staged_b, "rejected").select(F.lit("business").alias("source"),
                                                                 "line_no", "value", "reason")
-               .unionByName(_read_staged(spark, staged_r, "rejected")
+               .unionByName(jsonlines.read_staged(spark, staged_r, "rejected")
                             .select(F.lit("review").alias("source"), "line_no", "value", "reason")))
 
     stage = {name: f"{run_dir}/reports/{name}" for name in

@@ -39,13 +39,16 @@ intermediate value is computed once in its own projection.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefront.session import apply_job_conf
 
+log = logging.getLogger(__name__)
+
 # Options for Spark's JSON reader: strict JSON, plus NaN and Infinity numbers.
 JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -294,3 +297,37 @@ def reject_counts_by_reason(business_lines: DataFrame, review_lines: DataFrame)
     """Run summary: lines per (source, outcome); per source they sum to the input."""
     return (outcome_counts(classify_business_lines(business_lines), "business")
             .unionByName(outcome_counts(classify_review_lines(review_lines), "review")))
+
+
+def stage_delivery(classified: DataFrame, keep: tuple[str, ...] | list[str], path: str,
+                   source: str) -> dict:
+    """Write a classified delivery in one pass, split by outcome.
+
+    ``path/status=accepted`` holds the ``keep`` fields of accepted lines and
+    ``path/status=rejected`` the quarantine (``line_no``, raw ``value``,
+    ``reason``). Read, accepted and rejected counts are taken during the same
+    write, logged, and returned; rejected lines raise a warning per source.
+    """
+    obs = Observation(f"{source}_lines")
+    ok = F.col("reason").isNull()
+    staged = classified.select(
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        "line_no",
+        F.when(~ok, F.col("value")).alias("value"),
+        "reason",
+        *[F.when(ok, F.col(c)).alias(c) for c in keep])
+    staged = staged.observe(obs, F.count(F.lit(1)).alias("read"),
+                            F.count_if(ok).alias("accepted"),
+                            F.count_if(~ok).alias("rejected"))
+    staged.write.mode("overwrite").partitionBy("status").parquet(path)
+    counts = obs.get
+    log.info("%s lines: read %d, accepted %d, rejected %d", source,
+             counts["read"], counts["accepted"], counts["rejected"])
+    if counts["rejected"]:
+        log.warning("%s delivery: %d lines quarantined", source, counts["rejected"])
+    return counts
+
+
+def read_staged(spark: SparkSession, path: str, status: str) -> DataFrame:
+    """The ``accepted`` or ``rejected`` part of a staged delivery."""
+    return spark.read.parquet(path).filter(F.col("status") == status).drop("status")

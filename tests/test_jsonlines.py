@@ -176,6 +176,8 @@ EDGE_BUSINESS_LINES = [
 EDGE_REVIEW_LINES = [
     '{"review_id":"r","business_id":"b","cool":1,"text":"line one\\nline two \\ud83d\\ude00","date":"2020-01-01 00:00:00"}',
     '{"review_id":"r","business_id":"b","cool":0}',
+    '{"review_id":"r","business_id":"b","Cool":1}',
+    '{"review_id":"r","Business_Id":"b","cool":1}',
     '{"review_id":"r","business_id":"b","cool":-1}',
     '{"review_id":"r","business_id":"b"}',
     '{"review_id":"r","business_id":"b","cool":null}',
@@ -228,3 +230,13 @@ def test_read_text_lines_numbers_every_line(spark, tmp_path):
     lines = jl.read_text_lines(spark, str(folder)).collect()
     assert sorted(r.line_no for r in lines) == list(range(6))
     assert sorted(r.value for r in lines) == sorted(['{"a":1}', '{"a":2}', 'not json', '{"a":3}', '', '{"a":4}'])
+
+
+def test_scan_jobs_set_rejects_aside_and_match_decoding(spark, odd_dir):
+    from conftest import rows_of
+    from storefront import jobs
+    b = spark.read.parquet(os.path.join(odd_dir, "business_lines.parquet"))
+    r = spark.read.parquet(os.path.join(odd_dir, "review_lines.parquet"))
+    assert rows_of(jobs.scan_businesses(spark, odd_dir)) == rows_of(jl.scan_businesses(b))
+    assert rows_of(jobs.scan_reviews(spark, odd_dir)) == rows_of(jl.scan_reviews(r))
+    assert rows_of(jobs.reject_bad_records(spark, odd_dir)) == rows_of(jl.reject_bad_records(b, r))
