@@ -1,9 +1,10 @@
 """Per-key selection: one row per key chosen by an ordering.
 
-Both operators are expressed as aggregates (``min`` / ``min_by`` over a
-struct) rather than a window, so each key is reduced on the map side before
-the shuffle: a key holding a third of all rows still sends only one row per
-input partition across the network, and no group is ever collected whole.
+Selections are expressed as aggregates (``min`` / ``min_by`` over a struct)
+rather than a window, so each key is reduced on the map side before the
+shuffle: a key holding a third of all rows still sends only one row per input
+partition across the network, and no group is ever collected whole.
+``nulls_last_key`` builds the ordering struct for such an aggregate.
 """
 
 from __future__ import annotations
@@ -20,14 +21,6 @@ def nulls_last_key(*columns: str) -> Column:
     return F.struct(*parts)
 
 
-def first_by(df: DataFrame, key: list[str] | tuple[str, ...], order: Column,
-             carry: list[str] | tuple[str, ...]) -> DataFrame:
-    """Per ``key``, the ``carry`` columns of a row with the smallest ``order``."""
-    picked = F.min_by(F.struct(*[F.col(c) for c in carry]), order).alias("_picked")
-    return (df.groupBy(*key).agg(picked)
-            .select(*key, *[F.col(f"_picked.{c}").alias(c) for c in carry]))
-
-
 def top_by_count(df: DataFrame, key: list[str] | tuple[str, ...], count_col: str,
                  id_col: str = "business_id") -> DataFrame:
     """Per ``key``, the row with the largest ``count_col``; ties go to the smallest id.

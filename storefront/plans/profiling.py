@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.hours import DAYS
+from storefront.operators.grouping import nulls_last_key
 from storefront.operators.reviews import vote_counts, zero_filled_histogram
 from storefront.operators.schedule import filter_has_hours, with_week
 
@@ -113,8 +114,7 @@ def dedupe_business_ids(businesses: DataFrame) -> DataFrame:
     choice among copies at the same location is arbitrary. ``copies`` is the
     number of rows with that id. One aggregate with a map-side stage.
     """
-    order = F.struct(*[x for k in ("state", "city", "postal_code")
-                       for x in (F.col(k).isNull(), F.col(k))])
+    order = nulls_last_key("state", "city", "postal_code")
     picked = F.min_by(F.struct("state", "city", "postal_code", "is_open", "hours"), order)
     return (businesses.groupBy("business_id")
             .agg(picked.alias("_row"), F.count(F.lit(1)).cast("bigint").alias("copies"))

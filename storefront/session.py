@@ -8,7 +8,6 @@ Only a local session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,11 +73,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     base = work_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` calls."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
