@@ -179,6 +179,10 @@ def profile_hours_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_hours_parse_failures(tables.businesses(spark, folder))
 
 
+def profile_review_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_review_redeliveries(tables.reviews(spark, folder))
+
+
 def profile_location_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_location_spellings(tables.businesses(spark, folder))
 

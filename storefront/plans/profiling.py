@@ -122,6 +122,29 @@ def dedupe_business_ids(businesses: DataFrame) -> DataFrame:
                     "_row.is_open", "_row.hours", "copies"))
 
 
+REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool",
+                  "text", "date")
+
+
+def profile_review_redeliveries(reviews: DataFrame) -> DataFrame:
+    """Review ids delivered more than once: copies, distinct versions, and the
+    spread of their cool votes.
+
+    Re-delivered edits raise votes; the counting reports count every copy, so
+    this shows how much of a business's count comes from repeats. Rows are
+    first grouped by their full content (exact copies collapse map-side), then
+    per review id, so a review delivered many times never forms a large group.
+    """
+    versions = (reviews.groupBy(*REVIEW_COLUMNS)
+                .agg(F.count(F.lit(1)).alias("n")))
+    per_id = versions.groupBy("review_id").agg(
+        F.sum("n").cast("bigint").alias("copies"),
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.min("cool").alias("min_cool"),
+        F.max("cool").alias("max_cool"))
+    return per_id.filter(F.col("copies") >= 2)
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 
 MISSING_DAY_EXAMPLES_SQL = """
@@ -204,3 +227,13 @@ SELECT folded_state, folded_city, state, city, businesses, spellings
 FROM (SELECT *, CAST(count(*) OVER (PARTITION BY folded_state, folded_city) AS BIGINT) AS spellings FROM s)
 WHERE spellings > 1
 """
+
+REVIEW_REDELIVERIES_SQL = """
+WITH v AS (
+  SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, count(*) AS n
+  FROM reviews GROUP BY ALL
+)
+SELECT review_id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS versions,
+       min(cool) AS min_cool, max(cool) AS max_cool
+FROM v GROUP BY review_id HAVING sum(n) >= 2
+"""

@@ -25,6 +25,7 @@ SQL_CASES = [
     (jobs.profile_duplicate_business_ids, profiling.DUPLICATE_BUSINESS_IDS_SQL),
     (jobs.profile_hours_parse_failures, profiling.HOURS_PARSE_FAILURES_SQL),
     (jobs.profile_location_spellings, profiling.LOCATION_SPELLINGS_SQL),
+    (jobs.profile_review_redeliveries, profiling.REVIEW_REDELIVERIES_SQL),
     (jobs.filter_has_hours, schedule.HAS_HOURS_SQL),
     (jobs.flatten_hours, schedule.FLATTEN_HOURS_SQL),
     (jobs.parse_hours, reports.PARSED_HOURS_SQL),
