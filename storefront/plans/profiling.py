@@ -131,11 +131,17 @@ def profile_review_redeliveries(reviews: DataFrame) -> DataFrame:
     spread of their cool votes.
 
     Re-delivered edits raise votes; the counting reports count every copy, so
-    this shows how much of a business's count comes from repeats. Rows are
-    first grouped by their full content (exact copies collapse map-side), then
-    per review id, so a review delivered many times never forms a large group.
+    this shows how much of a business's count comes from repeats. Repeated ids
+    are found first by counting ids alone (a partial aggregate: only ids cross
+    the shuffle); only the rows of those ids -- a small share -- are then
+    grouped by their full content, so review texts are never shuffled for the
+    ids that occur once. The semi join is planned at run time: broadcast when
+    the repeated ids are few, sort-merge otherwise.
     """
-    versions = (reviews.groupBy(*REVIEW_COLUMNS)
+    repeated = (reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_copies"))
+                .filter(F.col("_copies") >= 2).select("review_id"))
+    candidates = reviews.join(repeated, "review_id", "left_semi")
+    versions = (candidates.groupBy(*REVIEW_COLUMNS)
                 .agg(F.count(F.lit(1)).alias("n")))
     per_id = versions.groupBy("review_id").agg(
         F.sum("n").cast("bigint").alias("copies"),
