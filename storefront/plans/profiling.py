@@ -76,11 +76,15 @@ def profile_duplicate_business_ids(businesses: DataFrame) -> DataFrame:
     """Business ids on two or more rows: number of copies and of distinct versions.
 
     Two rows are one version when every column is equal, nulls equal to nulls
-    and maps equal as sets of entries. Versions are counted by grouping on
-    (id, content) first, which keeps every group's work bounded by the number
-    of copies that share content, then grouping per id.
+    and maps equal as sets of entries. Repeated ids are found by counting ids
+    alone (only ids cross the shuffle); only their rows are then grouped by
+    content, first per (id, content) -- exact copies collapse map-side -- and
+    then per id.
     """
-    versions = (businesses.select(*_version_key(businesses))
+    repeated = (businesses.groupBy("business_id").agg(F.count(F.lit(1)).alias("_copies"))
+                .filter(F.col("_copies") >= 2).select("business_id"))
+    candidates = businesses.join(repeated, "business_id", "left_semi")
+    versions = (candidates.select(*_version_key(candidates))
                 .groupBy(*BUSINESS_COLUMNS)
                 .agg(F.count(F.lit(1)).alias("n")))
     per_id = versions.groupBy("business_id").agg(
