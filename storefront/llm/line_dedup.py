@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_128_digest
 
 from storefront.llm.arrays import mix, texts_as_bytes
@@ -140,11 +141,12 @@ def _build_shards(frequent: DataFrame, shards: int) -> DataFrame:
     return sharded.groupBy("shard").applyInPandas(build, _SHARD_SCHEMA)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, carry: list[str] | None = None) -> DataFrame:
     """Documents without the lines that many documents share.
 
-    ``docs`` needs ``doc_id`` (integer) and ``text``; other columns are left out.
-    Returns ``doc_id``, ``text``, ``n_lines`` (before dropping) and ``n_dropped``.
+    ``docs`` needs ``doc_id`` (integer) and ``text``. Returns ``doc_id``, ``text``,
+    ``n_lines`` (before dropping) and ``n_dropped``; columns named in ``carry`` come back
+    inside the struct ``carried``, so that their names can't clash, others are left out.
     A null or empty text is one empty line and comes back as an empty text.
     Each row counts as a document, so that rows repeating a ``doc_id`` count each
     time, and all rows with the largest id keep the line. Rows with a null id
@@ -156,7 +158,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     index = _build_shards(frequent, shards)
     if shards > SHARDS_PER_PASS:
         index = saved(index)
-    marked = docs.select(F.col("doc_id").cast("long"), "text", F.array().cast("array<int>").alias("dropped"))
+    carried = [F.struct(*(F.col(f"`{name}`") for name in carry)).alias("carried")] if carry else []
+    marked = docs.select(F.col("doc_id").cast("long"), "text", F.array().cast("array<int>").alias("dropped"), *carried)
     for first in range(0, shards, SHARDS_PER_PASS):
         last = first + SHARDS_PER_PASS >= shards
         rows = index.where(F.col("shard").between(first, first + SHARDS_PER_PASS - 1)).collect()
@@ -202,9 +205,13 @@ def _probe(marked: DataFrame, held, shards: int, min_chars: int, last: bool) ->
                 counts.append(len(lines))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
-                 pa.array([len(x) for x in dropped], pa.int64())], ["doc_id", "text", "n_lines", "n_dropped"])
+                 pa.array([len(x) for x in dropped], pa.int64()), *batch.columns[3:]],
+                ["doc_id", "text", "n_lines", "n_dropped", *batch.schema.names[3:]])
 
-    schema = "doc_id long, text string, n_lines long, n_dropped long" if last else marked.schema
+    if not last:
+        return marked.mapInArrow(probe, marked.schema)
+    schema = StructType([*marked.schema.fields[:2], StructField("n_lines", LongType()), StructField("n_dropped", LongType()),
+                         *marked.schema.fields[3:]])
     return marked.mapInArrow(probe, schema)
 
 
