@@ -21,8 +21,18 @@ from storefront.sources import delimited, jsonlines, tables
 
 # Location reports.
 
+def _written(report: DataFrame, name: str) -> DataFrame:
+    """Compute a report once, write it as ``;``-delimited text with a header, and return its rows."""
+    spark = report.sparkSession
+    run = new_run_dir(spark, name)
+    report.write.parquet(f"{run}/rows")
+    rows = spark.read.schema(report.schema).parquet(f"{run}/rows")
+    delimited.write_report_csv(rows, f"{run}/report")
+    return rows
+
+
 def report_hours_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_hours_percentiles(tables.businesses(spark, folder))
+    return _written(reports.report_hours_percentiles(tables.businesses(spark, folder)), "hours_percentiles")
 
 
 def report_hours_percentiles_active(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +52,7 @@ def approx_clock_time_percentiles(spark: SparkSession, folder: str) -> DataFrame
 
 
 def report_open_late(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_open_late(tables.businesses(spark, folder))
+    return _written(reports.report_open_late(tables.businesses(spark, folder)), "open_late")
 
 
 def report_open_late_active(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +64,12 @@ def report_open_late_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_coolest_closed_sunday(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_coolest_closed_sunday(tables.businesses(spark, folder),
-                                                tables.reviews(spark, folder))
+    report = reports.report_coolest_closed_sunday(tables.businesses(spark, folder), tables.reviews(spark, folder))
+    return _written(report, "coolest_closed_sunday")
+
+
+def report_coolest_closed_sunday_latest_edit(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_coolest_closed_sunday_latest_edit(tables.businesses(spark, folder), tables.reviews(spark, folder))
 
 
 def report_coolest_closed_sunday_active(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,39 +203,32 @@ def profile_location_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 # Decoding the raw deliveries.
 
-def _staged_scan(spark: SparkSession, classified: DataFrame, fields, source: str) -> str:
+def _scan(spark: SparkSession, classified: DataFrame, fields, source: str) -> DataFrame:
+    """The accepted records of a delivery; rejected lines are set aside beside them."""
     path = new_run_dir(spark, f"{source}-delivery")
     jsonlines.stage_delivery(classified, [n for n, _ in fields], path, source)
-    return path
+    return jsonlines.read_staged(spark, path, "accepted", fields).select("line_no", *[n for n, _ in fields])
 
 
 def scan_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the business delivery; rejected lines are set aside beside it."""
     classified = jsonlines.classify_business_lines(tables.business_lines(spark, folder))
-    path = _staged_scan(spark, classified, jsonlines.BUSINESS_FIELDS, "business")
-    return jsonlines.read_staged(spark, path, "accepted").select(
-        "line_no", *[n for n, _ in jsonlines.BUSINESS_FIELDS])
+    return _scan(spark, classified, jsonlines.BUSINESS_FIELDS, "business")
 
 
 def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the review delivery; rejected lines are set aside beside it."""
     classified = jsonlines.classify_review_lines(tables.review_lines(spark, folder))
-    path = _staged_scan(spark, classified, jsonlines.REVIEW_FIELDS, "review")
-    return jsonlines.read_staged(spark, path, "accepted").select(
-        "line_no", *[n for n, _ in jsonlines.REVIEW_FIELDS])
+    return _scan(spark, classified, jsonlines.REVIEW_FIELDS, "review")
 
 
 def reject_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine of both deliveries (warning per source) and return it."""
-    parts = []
-    for source, classify, lines in (
-            ("business", jsonlines.classify_business_lines, tables.business_lines(spark, folder)),
-            ("review", jsonlines.classify_review_lines, tables.review_lines(spark, folder))):
-        path = new_run_dir(spark, f"{source}-quarantine")
-        jsonlines.stage_delivery(classify(lines), [], path, source)
-        parts.append(jsonlines.read_staged(spark, path, "rejected")
-                     .select(F.lit(source).alias("source"), "line_no", "value", "reason"))
-    return parts[0].unionByName(parts[1])
+    run = new_run_dir(spark, "quarantine")
+    businesses = jsonlines.classify_business_lines(tables.business_lines(spark, folder), ())
+    reviews = jsonlines.classify_review_lines(tables.review_lines(spark, folder), ())
+    return (jsonlines.write_rejects(businesses, f"{run}/business", "business")
+            .unionByName(jsonlines.write_rejects(reviews, f"{run}/review", "review")))
 
 
 def reject_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:

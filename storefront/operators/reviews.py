@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.operators.grouping import nulls_last_key
+
 
 def filter_cool_reviews(reviews: DataFrame, vote_column: str = "cool") -> DataFrame:
     """Keep reviews with a positive vote count; zero, negative and null are dropped."""
@@ -27,6 +29,19 @@ def count_reviews_per_business(reviews: DataFrame, vote_column: str = "cool") ->
             .agg(F.count(F.lit(1)).alias("cool_reviews")))
 
 
+def latest_edits(reviews: DataFrame) -> DataFrame:
+    """One whole row per review id: the copy that was edited last.
+
+    Votes only grow, so the latest edit has the highest ``useful``, then the highest
+    ``cool`` (null lowest), then the smallest ``business_id`` (null last).
+    """
+    order = F.struct(F.coalesce(-F.col("useful"), F.lit(2**62)), F.coalesce(-F.col("cool"), F.lit(2**62)),
+                     nulls_last_key("business_id"))
+    row = F.struct(*(name for name in reviews.columns if name != "review_id"))
+    return reviews.groupBy("review_id").agg(F.min_by(row, order).alias("_row")).select(
+        *(name if name == "review_id" else F.col(f"_row.{name}") for name in reviews.columns))
+
+
 def sum_cool_votes(reviews: DataFrame, vote_column: str = "cool") -> DataFrame:
     """Per non-null business id, the sum of positive vote counts."""
     return (filter_cool_reviews(reviews, vote_column)

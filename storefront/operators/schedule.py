@@ -150,16 +150,6 @@ def weekly_open_closed_seconds(businesses: DataFrame) -> DataFrame:
     return rows.select("business_id", *AREA, "open_seconds", "closed_seconds")
 
 
-def filter_open_past(businesses: DataFrame, cutoff_minute: int = 21 * 60) -> DataFrame:
-    """Keep businesses open past ``cutoff_minute`` on any day.
-
-    A day counts when its span parses and it closes after the cutoff, at
-    midnight or after midnight. Closing exactly at the cutoff does not count.
-    """
-    week = with_week(businesses)
-    return week.filter(latest_close(week) > cutoff_minute)
-
-
 def filter_closed_on_day(businesses: DataFrame, day: str = "Sunday") -> DataFrame:
     """Keep businesses with hours whose raw span for ``day`` is absent or null.
 

@@ -1,23 +1,19 @@
 """The nightly batch job: decode both deliveries, quarantine bad lines, and
 write the three location reports.
 
-Flow (each arrow is one Spark job; intermediate tables live in a run folder
-under the shared working folder, which also cuts the lineage so a lost
-executor never forces a re-parse of the raw lines):
+Flow (each arrow is one Spark job):
 
-1. Each delivery is classified once and staged as Parquet, split by outcome
-   with ``partitionBy``: accepted lines keep only the fields the reports read,
+1. Each delivery is classified once and staged as Parquet under the shared working
+   folder, split by outcome: accepted lines keep only the fields the reports read,
    rejected lines keep the raw value and the reason. One pass over the input
-   produces both, and the decoded businesses are then shared by all three
-   reports.
-2. The three reports are written to staging folders, their row counts taken
-   with ``observe`` during the write.
-3. The postconditions are checked on the staged reports and recorded. If any
-   fails, ``PublicationBlocked`` is raised and nothing is published.
-4. The reports are copied to their output folders and the quarantine to its
-   table; every output is written with ``overwrite`` and committed by Spark
-   only when all its tasks finish, so a rerun after a stopped or failed run
-   replaces each output wholly, never partially or twice.
+   produces both, and the decoded businesses are then shared by all three reports.
+2. The reports are staged, checked and published (``plans.publication``). If a check
+   fails, ``PublicationBlocked`` is raised and earlier outputs stay as they are.
+3. The quarantine is written to its table, and the staged deliveries are removed.
+
+Every output is written with ``overwrite`` and committed by Spark only when all its
+tasks finish, so a rerun after a stopped or failed run replaces each output wholly,
+never partially or twice.
 
 Run it with ``spark-submit --py-files storefront.zip storefront/plans/nightly.py
 --input_businesses ...`` or ``python -m storefront.plans.nightly`` (see ``main``).
@@ -31,86 +27,53 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.plans import postconditions, reports
-from storefront.session import apply_job_conf, build_session, new_run_dir
-from storefront.sources import delimited, jsonlines, tables
+from storefront.plans.publication import ReportPaths, publish_reports
+from storefront.session import apply_job_conf, build_session, drop_own_folder, new_run_dir
+from storefront.sources import jsonlines, tables
 
 log = logging.getLogger(__name__)
 
-HOURS_COLUMNS = ("state", "city", "postal_code", "open_p50", "open_p95", "close_p50", "close_p95")
-LATE_COLUMNS = ("state", "city", "count")
-COOLEST_COLUMNS = ("state", "city", "postal_code", "business_id", "cool_reviews")
-
-HOURS_SCHEMA = ("state string, city string, postal_code string, open_p50 bigint, "
-                "open_p95 bigint, close_p50 bigint, close_p95 bigint")
-LATE_SCHEMA = "state string, city string, count bigint"
-COOLEST_SCHEMA = "state string, city string, postal_code string, business_id string, cool_reviews bigint"
-
 BUSINESS_REPORT_FIELDS = ("business_id", "state", "city", "postal_code", "is_open", "hours")
 REVIEW_REPORT_FIELDS = ("business_id", "cool")
 
 
-def _write_counted(df: DataFrame, path: str, columns, name: str) -> int:
-    obs = Observation(name)
-    delimited.write_report_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, columns)
-    return obs.get["rows"]
+def accepted_records(spark: SparkSession, business_lines: DataFrame, review_lines: DataFrame,
+                     folder: str) -> tuple[DataFrame, DataFrame]:
+    """Stage both deliveries in ``folder``; the accepted businesses and reviews with the fields of the reports."""
+    jsonlines.stage_delivery(jsonlines.classify_business_lines(business_lines, BUSINESS_REPORT_FIELDS),
+                             BUSINESS_REPORT_FIELDS, f"{folder}/business", "business")
+    jsonlines.stage_delivery(jsonlines.classify_review_lines(review_lines, REVIEW_REPORT_FIELDS),
+                             REVIEW_REPORT_FIELDS, f"{folder}/review", "review")
+    kinds = dict(jsonlines.BUSINESS_FIELDS) | dict(jsonlines.REVIEW_FIELDS)
+    businesses, reviews = (
+        jsonlines.read_staged(spark, f"{folder}/{source}", "accepted", [(n, kinds[n]) for n in fields]).select(*fields)
+        for source, fields in (("business", BUSINESS_REPORT_FIELDS), ("review", REVIEW_REPORT_FIELDS)))
+    return businesses, reviews
 
 
 def run_nightly(spark: SparkSession, business_lines: DataFrame, review_lines: DataFrame,
                 hours_output: str, late_output: str, coolest_output: str, rejects_output: str,
-                run_dir: str | None = None) -> DataFrame:
-    """Run the whole job; returns one row per output with the data rows written."""
+                checks_output: str | None = None) -> DataFrame:
+    """Run the whole job; returns one row per output with the data rows written.
+
+    The outcome of every check goes to ``checks_output``, by default a new folder in the shared working folder.
+    """
     apply_job_conf(spark)
-    run_dir = run_dir or new_run_dir(spark, "nightly")
-    staged_b, staged_r = f"{run_dir}/business_lines", f"{run_dir}/review_lines"
-
-    jsonlines.stage_delivery(jsonlines.classify_business_lines(business_lines),
-                      BUSINESS_REPORT_FIELDS, staged_b, "business")
-    jsonlines.stage_delivery(jsonlines.classify_review_lines(review_lines),
-                      REVIEW_REPORT_FIELDS, staged_r, "review")
-
-    businesses = jsonlines.read_staged(spark, staged_b, "accepted").select(*BUSINESS_REPORT_FIELDS)
-    reviews = jsonlines.read_staged(spark, staged_r, "accepted").select(*REVIEW_REPORT_FIELDS)
-    rejects = (jsonlines.read_staged(spark, staged_b, "rejected").select(F.lit("business").alias("source"),
-                                                                "line_no", "value", "reason")
-               .unionByName(jsonlines.read_staged(spark, staged_r, "rejected")
-                            .select(F.lit("review").alias("source"), "line_no", "value", "reason")))
-
-    stage = {name: f"{run_dir}/reports/{name}" for name in
-             ("hours_percentiles", "open_late", "coolest_closed_sunday")}
-    rows = {
-        "hours_percentiles": _write_counted(reports.report_hours_percentiles(businesses),
-                                            stage["hours_percentiles"], HOURS_COLUMNS, "hours"),
-        "open_late": _write_counted(reports.report_open_late(businesses),
-                                    stage["open_late"], LATE_COLUMNS, "late"),
-        "coolest_closed_sunday": _write_counted(
-            reports.report_coolest_closed_sunday(businesses, reviews),
-            stage["coolest_closed_sunday"], COOLEST_COLUMNS, "coolest"),
-    }
-
-    staged_hours = delimited.read_report_csv(spark, stage["hours_percentiles"], HOURS_SCHEMA)
-    staged_late = delimited.read_report_csv(spark, stage["open_late"], LATE_SCHEMA)
-    staged_coolest = delimited.read_report_csv(spark, stage["coolest_closed_sunday"], COOLEST_SCHEMA)
-    # Empty text reads back as null; the reports never hold null keys.
-    staged_hours, staged_coolest = (df.fillna("", subset=["state", "city", "postal_code"])
-                                    for df in (staged_hours, staged_coolest))
-    staged_late = staged_late.fillna("", subset=["state", "city"])
-    checks = postconditions.report_postconditions(businesses, reviews, staged_hours,
-                                                  staged_late, staged_coolest)
-    checks.write.mode("overwrite").parquet(f"{run_dir}/postconditions")
-    postconditions.enforce(spark.read.parquet(f"{run_dir}/postconditions").collect())
-
-    for name, target, schema in (("hours_percentiles", hours_output, HOURS_SCHEMA),
-                                 ("open_late", late_output, LATE_SCHEMA),
-                                 ("coolest_closed_sunday", coolest_output, COOLEST_SCHEMA)):
-        delimited.write_report_csv(delimited.read_report_csv(spark, stage[name], schema), target)
-    obs = Observation("rejects")
-    rejects.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(rejects_output)
-    rows["rejects"] = obs.get["rows"]
+    staging = new_run_dir(spark, "nightly-deliveries")
+    try:
+        businesses, reviews = accepted_records(spark, business_lines, review_lines, staging)
+        rows = publish_reports(spark, businesses, reviews, ReportPaths(hours_output, late_output, coolest_output),
+                               checks_output or new_run_dir(spark, "postconditions"))
+        rejects = [jsonlines.read_staged(spark, f"{staging}/{source}", "rejected")
+                   .select(F.lit(source).alias("source"), "line_no", "value", "reason") for source in ("business", "review")]
+        obs = Observation("rejects")
+        (rejects[0].unionByName(rejects[1]).observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(rejects_output))
+        rows["rejects"] = obs.get["rows"]
+    finally:
+        drop_own_folder(spark, staging)
     log.info("nightly outputs: %s", rows)
-
-    summary = [(name, int(n)) for name, n in rows.items()]
-    return spark.createDataFrame(summary, "output string, rows bigint")
+    return spark.createDataFrame([(name, int(n)) for name, n in rows.items()], "output string, rows bigint")
 
 
 def nightly_reports_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,19 +81,18 @@ def nightly_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "nightly")
     return run_nightly(spark, tables.business_lines(spark, folder), tables.review_lines(spark, folder),
                        f"{run_dir}/out/hours_percentiles", f"{run_dir}/out/open_late",
-                       f"{run_dir}/out/coolest_closed_sunday", f"{run_dir}/out/rejects",
-                       run_dir=f"{run_dir}/work")
+                       f"{run_dir}/out/coolest_closed_sunday", f"{run_dir}/out/rejects")
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: two JSON Lines inputs, three report folders, a rejects folder."""
+    """Command line: two JSON Lines inputs, three report folders and, if wished, a rejects folder."""
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
     parser.add_argument("--input_businesses", required=True)
     parser.add_argument("--input_review", required=True)
     parser.add_argument("--output_business_percentiles_prefix", required=True)
     parser.add_argument("--output_close_business_prefix", required=True)
     parser.add_argument("--output_business_cool_reviews_prefix", required=True)
-    parser.add_argument("--output_rejects", required=True)
+    parser.add_argument("--output_rejects", help="by default a new folder in the shared working folder")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session("storefront-nightly")
@@ -141,7 +103,7 @@ def main(argv: list[str] | None = None) -> None:
         args.output_business_percentiles_prefix,
         args.output_close_business_prefix,
         args.output_business_cool_reviews_prefix,
-        args.output_rejects)
+        args.output_rejects or new_run_dir(spark, "rejects"))
     for row in summary.collect():
         log.info("%s: %d rows", row.output, row.rows)
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.percentiles import approx_percentiles, exact_percentiles
 from storefront.operators.grouping import top_by_count
-from storefront.operators.reviews import count_reviews_per_business, sum_cool_votes
+from storefront.operators.reviews import count_reviews_per_business, latest_edits, sum_cool_votes
 from storefront.functions.hours import DAYS, day_span, open_minutes, span_numbers
 from storefront.operators.schedule import (
     AREA,
@@ -170,7 +170,8 @@ def join_review_counts(candidates: DataFrame, per_business: DataFrame,
             .withColumn(measure, F.coalesce(F.col(measure), F.lit(0)).cast("bigint")))
 
 
-def _coolest(candidates: DataFrame, per_business: DataFrame, measure: str) -> DataFrame:
+def coolest(candidates: DataFrame, per_business: DataFrame, measure: str = "cool_reviews") -> DataFrame:
+    """Per area, the candidate with the largest measure; ties go to the smallest id."""
     scored = join_review_counts(candidates, per_business, measure)
     return top_by_count(scored, AREA, measure).select(*AREA, "business_id", measure)
 
@@ -220,14 +221,23 @@ def report_coolest_closed_sunday(businesses: DataFrame, reviews: DataFrame,
     to the smallest business id.
     """
     candidates = closed_on_day_candidates(businesses, day, active_only)
-    return _coolest(candidates, count_reviews_per_business(reviews), "cool_reviews")
+    return coolest(candidates, count_reviews_per_business(reviews), "cool_reviews")
+
+
+def report_coolest_closed_sunday_latest_edit(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The coolest Sunday-closed business per area, each review counted once by its latest edit.
+
+    A review is delivered again when it is edited, which makes the plain report count it twice.
+    """
+    current = latest_edits(reviews.select("review_id", "business_id", "useful", "cool"))
+    return coolest(closed_on_day_candidates(businesses), count_reviews_per_business(current))
 
 
 def report_coolest_by_vote_sum(businesses: DataFrame, reviews: DataFrame,
                                day: str = "Sunday") -> DataFrame:
     """Per area, the business closed on ``day`` with the largest sum of positive cool votes."""
     candidates = closed_on_day_candidates(businesses, day)
-    return _coolest(candidates, sum_cool_votes(reviews), "cool_votes")
+    return coolest(candidates, sum_cool_votes(reviews), "cool_votes")
 
 
 def open_hours_by_weekday(businesses: DataFrame) -> DataFrame:
@@ -399,6 +409,28 @@ def coolest_sql(active_only: bool = False, by_sum: bool = False) -> str:
         name="cool_votes" if by_sum else "cool_reviews")
 
 
+COOLEST_BY_LATEST_EDIT_SQL = """
+WITH edits AS (
+  SELECT business_id, cool,
+         row_number() OVER (PARTITION BY review_id ORDER BY useful DESC, cool DESC NULLS LAST, business_id NULLS LAST) AS rn
+  FROM reviews
+),
+candidates AS (
+  SELECT business_id, min((state, city, postal_code)) AS area
+  FROM businesses
+  WHERE hours IS NOT NULL AND hours['Sunday'] IS NULL
+    AND state IS NOT NULL AND city IS NOT NULL AND postal_code IS NOT NULL
+  GROUP BY business_id
+),
+scored AS (
+  SELECT c.area, c.business_id, count(e.business_id) AS n
+  FROM candidates c LEFT JOIN edits e ON e.business_id = c.business_id AND e.rn = 1 AND e.cool > 0
+  GROUP BY ALL
+)
+SELECT area[1] AS state, area[2] AS city, area[3] AS postal_code, business_id, CAST(n AS BIGINT) AS cool_reviews
+FROM scored QUALIFY row_number() OVER (PARTITION BY area ORDER BY n DESC, business_id) = 1
+"""
+
 REVIEW_ACTIVITY_BY_MONTH_SQL = """
 WITH loc AS (
   SELECT business_id, state, city,

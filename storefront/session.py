@@ -41,6 +41,8 @@ def build_session(app_name: str = "storefront", master: str | None = None,
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the decoders and reports depend on."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Deliveries are written split in two by outcome: without this, Spark sorts every row first.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "8")
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -73,3 +75,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     base = work_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
+
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller has made in the same run."""
+    files, folder = _file_system(spark, path)
+    files.delete(folder, True)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark has finished writing."""
+    files, folder = _file_system(spark, path)
+    if not files.exists(folder):
+        return []
+    inside = [status.getPath() for status in files.listStatus(folder) if status.isDirectory()]
+    success = spark._jvm.org.apache.hadoop.fs.Path
+    return [entry.getName() for entry in inside if files.exists(success(entry, "_SUCCESS"))]

@@ -5,7 +5,7 @@ way the reports read in a terminal: nulls as ``None`` and booleans as
 ``True``/``False``. ``write_report_csv`` writes a report as ``;``-delimited
 part files with a header, keeping leading and trailing spaces (a city named
 ``Phoenix `` stays distinct from ``Phoenix``); values holding the delimiter or
-a quote are quoted so the files read back losslessly.
+a quote or a line break are quoted so the files read back losslessly.
 """
 
 from __future__ import annotations
@@ -42,8 +42,7 @@ def format_delimited(df: DataFrame, columns: list[str] | tuple[str, ...], delimi
     return df.select(F.concat_ws(delimiter, *[_rendered(df, c) for c in columns]).alias(alias))
 
 
-def write_report_csv(df: DataFrame, path: str, columns: list[str] | tuple[str, ...] | None = None,
-                     single_file: bool = False) -> None:
+def write_report_csv(df: DataFrame, path: str, columns: list[str] | tuple[str, ...] | None = None) -> None:
     """Write ``df`` (or its ``columns``, in order) as ``;``-delimited CSV with a header.
 
     The write replaces whatever the folder held; Spark commits the part files
@@ -51,11 +50,9 @@ def write_report_csv(df: DataFrame, path: str, columns: list[str] | tuple[str, .
     report behind it.
     """
     out = df.select(*columns) if columns else df
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark, path: str, schema: str) -> DataFrame:
     """Read a report written by ``write_report_csv``."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schema).csv(path)

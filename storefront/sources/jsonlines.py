@@ -42,7 +42,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.session import apply_job_conf
@@ -76,6 +76,10 @@ REVIEW_FIELDS = (
     ("text", "string"), ("date", "string"),
 )
 
+# Fields that decide whether a line is accepted.
+BUSINESS_CHECKED = ("business_id", "state", "city", "postal_code", "hours")
+REVIEW_CHECKED = ("cool", "business_id")
+
 REASONS = ("not_json", "not_object", "missing_field", "bad_type")
 REJECT_COLUMNS = ("source", "line_no", "value", "reason")
 
@@ -92,26 +96,12 @@ REVIEW_SCHEMA_DDL = _ddl(REVIEW_FIELDS)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines files as ``line_no, value``.
-
-    ``line_no`` numbers the lines consecutively from 0 in the order of the
-    scan's partitions, so it is unique and stable for the same input files and
-    settings. It is computed like ``zipWithIndex``: one pass counts the lines
-    of each partition, and each line adds its position within its partition to
-    the partition's offset. The offsets table has one row per partition, so
-    broadcasting it is bounded by the partition count, not by the data.
+    """Read JSON Lines files as ``line_no, value`` in one pass.
+
+    ``line_no`` rises in the order of the scan and is unique, and stable for the same
+    files and settings; it leaves gaps between the scan's partitions.
     """
-    text = spark.read.text(path).select(
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value"))
-    counts = text.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    in_partition = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    return (text.join(F.broadcast(offsets), "_part")
-            .select((F.col("_offset") + in_partition).cast("bigint").alias("line_no"), "value"))
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), "value")
 
 
 def _wrapped_parse(value: Column) -> Column:
@@ -186,8 +176,13 @@ def _first(*reasons: Column) -> Column:
     return reduce(lambda a, b: F.coalesce(a, b), reasons)
 
 
-def _classify(lines: DataFrame, fields, record_reason) -> DataFrame:
-    """Parse each line once; add ``reason`` (null when accepted) and the typed fields."""
+def _classify(lines: DataFrame, fields, record_reason, checked: tuple[str, ...], keep) -> DataFrame:
+    """Parse each line once; add ``reason`` (null when accepted) and the typed fields to ``keep``.
+
+    Only those and the ``checked`` fields are taken out of a line; ``keep=None`` means all.
+    """
+    typed_fields = [(name, dtype) for name, dtype in fields if keep is None or name in keep]
+    fields = [(name, dtype) for name, dtype in fields if (name, dtype) in typed_fields or name in checked]
     names = [name for name, _ in fields]
     # Object lines are parsed straight into a struct holding each record field
     # as a variant (absent fields are null, JSON nulls are variant nulls), so
@@ -224,7 +219,7 @@ def _classify(lines: DataFrame, fields, record_reason) -> DataFrame:
     reason = (F.when(~F.col("_is_json"), F.lit("not_json"))
               .when(~F.col("_is_object"), F.lit("not_object"))
               .otherwise(record_reason(kind, value)))
-    typed = [_typed(value[n], kind[n], dtype).alias(n) for n, dtype in fields]
+    typed = [_typed(value[n], kind[n], dtype).alias(n) for n, dtype in typed_fields]
     # Emitting the row through a one-element ``inline`` keeps later filters on
     # ``reason`` above this point: pushed below it, they would parse each line
     # a second time.
@@ -247,16 +242,16 @@ def _review_reason(kind, value) -> Column:
     return _first(cool, business)
 
 
-def classify_business_lines(lines: DataFrame) -> DataFrame:
-    """Business lines with ``reason`` (null when accepted) and the typed record fields."""
+def classify_business_lines(lines: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Business lines with ``reason`` (null when accepted) and the typed fields to ``keep``, or all."""
     apply_job_conf(lines.sparkSession)
-    return _classify(lines, BUSINESS_FIELDS, _business_reason)
+    return _classify(lines, BUSINESS_FIELDS, _business_reason, BUSINESS_CHECKED, keep)
 
 
-def classify_review_lines(lines: DataFrame) -> DataFrame:
-    """Review lines with ``reason`` (null when accepted) and the typed record fields."""
+def classify_review_lines(lines: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Review lines with ``reason`` (null when accepted) and the typed fields to ``keep``, or all."""
     apply_job_conf(lines.sparkSession)
-    return _classify(lines, REVIEW_FIELDS, _review_reason)
+    return _classify(lines, REVIEW_FIELDS, _review_reason, REVIEW_CHECKED, keep)
 
 
 def accepted(classified: DataFrame, fields) -> DataFrame:
@@ -282,8 +277,8 @@ def scan_reviews(lines: DataFrame) -> DataFrame:
 
 def reject_bad_records(business_lines: DataFrame, review_lines: DataFrame) -> DataFrame:
     """The quarantine: every rejected business and review line with its reason."""
-    return (rejected(classify_business_lines(business_lines), "business")
-            .unionByName(rejected(classify_review_lines(review_lines), "review")))
+    return (rejected(classify_business_lines(business_lines, ()), "business")
+            .unionByName(rejected(classify_review_lines(review_lines, ()), "review")))
 
 
 def outcome_counts(classified: DataFrame, source: str) -> DataFrame:
@@ -295,8 +290,24 @@ def outcome_counts(classified: DataFrame, source: str) -> DataFrame:
 
 def reject_counts_by_reason(business_lines: DataFrame, review_lines: DataFrame) -> DataFrame:
     """Run summary: lines per (source, outcome); per source they sum to the input."""
-    return (outcome_counts(classify_business_lines(business_lines), "business")
-            .unionByName(outcome_counts(classify_review_lines(review_lines), "review")))
+    return (outcome_counts(classify_business_lines(business_lines, ()), "business")
+            .unionByName(outcome_counts(classify_review_lines(review_lines, ()), "review")))
+
+
+def _counted(classified: DataFrame, source: str) -> tuple[DataFrame, Observation]:
+    """``classified`` with its read, accepted and rejected lines counted as they pass."""
+    obs, ok = Observation(f"{source}_lines"), F.col("reason").isNull()
+    return classified.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(ok).alias("accepted"),
+                              F.count_if(~ok).alias("rejected")), obs
+
+
+def _told(obs: Observation, source: str) -> dict:
+    counts = obs.get
+    log.info("%s lines: read %d, accepted %d, rejected %d", source,
+             counts["read"], counts["accepted"], counts["rejected"])
+    if counts["rejected"]:
+        log.warning("%s delivery: %d lines quarantined", source, counts["rejected"])
+    return counts
 
 
 def stage_delivery(classified: DataFrame, keep: tuple[str, ...] | list[str], path: str,
@@ -308,26 +319,30 @@ def stage_delivery(classified: DataFrame, keep: tuple[str, ...] | list[str], pat
     ``reason``). Read, accepted and rejected counts are taken during the same
     write, logged, and returned; rejected lines raise a warning per source.
     """
-    obs = Observation(f"{source}_lines")
+    counted, obs = _counted(classified, source)
     ok = F.col("reason").isNull()
-    staged = classified.select(
+    staged = counted.select(
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         "line_no",
         F.when(~ok, F.col("value")).alias("value"),
         "reason",
         *[F.when(ok, F.col(c)).alias(c) for c in keep])
-    staged = staged.observe(obs, F.count(F.lit(1)).alias("read"),
-                            F.count_if(ok).alias("accepted"),
-                            F.count_if(~ok).alias("rejected"))
     staged.write.mode("overwrite").partitionBy("status").parquet(path)
-    counts = obs.get
-    log.info("%s lines: read %d, accepted %d, rejected %d", source,
-             counts["read"], counts["accepted"], counts["rejected"])
-    if counts["rejected"]:
-        log.warning("%s delivery: %d lines quarantined", source, counts["rejected"])
-    return counts
+    return _told(obs, source)
+
+
+def read_staged(spark: SparkSession, path: str, status: str, fields=()) -> DataFrame:
+    """The ``accepted`` or ``rejected`` part of a staged delivery, with the given record fields.
+
+    The schema is stated, so that a delivery without any line reads as an empty table.
+    """
+    schema = _ddl([("line_no", "bigint"), ("value", "string"), ("reason", "string"), *fields, ("status", "string")])
+    return spark.read.schema(schema).parquet(path).filter(F.col("status") == status).drop("status")
 
 
-def read_staged(spark: SparkSession, path: str, status: str) -> DataFrame:
-    """The ``accepted`` or ``rejected`` part of a staged delivery."""
-    return spark.read.parquet(path).filter(F.col("status") == status).drop("status")
+def write_rejects(classified: DataFrame, path: str, source: str) -> DataFrame:
+    """Write the rejected lines only, log the counts, and return what was written."""
+    counted, obs = _counted(classified, source)
+    rejected(counted, source).write.mode("overwrite").parquet(path)
+    _told(obs, source)
+    return classified.sparkSession.read.schema("source string, line_no bigint, value string, reason string").parquet(path)

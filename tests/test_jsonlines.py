@@ -228,7 +228,9 @@ def test_read_text_lines_numbers_every_line(spark, tmp_path):
     (folder / "part-a.jsonl").write_text('{"a":1}\n{"a":2}\nnot json\n')
     (folder / "part-b.jsonl").write_text('{"a":3}\n\n{"a":4}\n')
     lines = jl.read_text_lines(spark, str(folder)).collect()
-    assert sorted(r.line_no for r in lines) == list(range(6))
+    numbers = {r.value: r.line_no for r in lines}
+    assert len(set(numbers.values())) == 6
+    assert numbers['{"a":1}'] < numbers['{"a":2}'] < numbers["not json"] and numbers['{"a":3}'] < numbers[""] < numbers['{"a":4}']
     assert sorted(r.value for r in lines) == sorted(['{"a":1}', '{"a":2}', 'not json', '{"a":3}', '', '{"a":4}'])
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 import pytest
 
 from conftest import rows_of
-from storefront.plans import nightly, postconditions, reports
-from storefront.sources import jsonlines, tables
+from storefront.plans import nightly, postconditions, publication, reports
+from storefront.session import finished_folders, work_dir
+from storefront.sources import delimited, jsonlines, tables
 
 # Made-up deliveries for the test: the multi-row case plus undecodable lines.
 BUSINESS_LINES = [
@@ -45,8 +47,8 @@ def _data_lines(path):
         with open(part, encoding="utf-8") as fh:
             content = fh.read().splitlines()
         if content:
-            assert content[0] in (";".join(nightly.HOURS_COLUMNS), ";".join(nightly.LATE_COLUMNS),
-                                  ";".join(nightly.COOLEST_COLUMNS))
+            assert content[0] in (";".join(publication.HOURS_COLUMNS), ";".join(publication.LATE_COLUMNS),
+                                  ";".join(publication.COOLEST_COLUMNS))
             lines += content[1:]
     return sorted(lines)
 
@@ -57,7 +59,7 @@ def _run(spark, tmp_path, run_name):
     lines_r = jsonlines.read_text_lines(spark, str(tmp_path / "in" / "review.json"))
     summary = nightly.run_nightly(spark, lines_b, lines_r, str(out / "percentiles"),
                                   str(out / "late"), str(out / "coolest"), str(out / "rejects"),
-                                  run_dir=str(tmp_path / run_name))
+                                  checks_output=str(tmp_path / run_name))
     return out, {r.output: r.rows for r in summary.collect()}
 
 
@@ -74,7 +76,7 @@ def test_nightly_writes_the_three_reports(spark, tmp_path):
     rejects = spark.read.parquet(str(out / "rejects")).collect()
     assert sorted((r.source, r.reason) for r in rejects) == [
         ("business", "missing_field"), ("business", "not_json"), ("review", "bad_type")]
-    checks = spark.read.parquet(str(tmp_path / "run1" / "postconditions")).collect()
+    checks = spark.read.parquet(str(tmp_path / "run1")).collect()
     assert all(r.passed for r in checks) and len(checks) == len(postconditions.CHECKS)
 
     # A rerun replaces every output: same rows, never doubled.
@@ -102,5 +104,59 @@ def test_postconditions_catch_a_broken_report(spark, sf_small):
 
 
 def test_postconditions_pass_on_correct_reports(spark, odd_dir):
-    rows = rows_of(postconditions.check_report_postconditions_job(spark, odd_dir))
+    rows = rows_of(publication.check_report_postconditions_job(spark, odd_dir))
     assert rows == sorted(((c, 0, True) for c in postconditions.CHECKS), key=repr)
+
+
+def test_each_delivery_may_be_empty(spark, tmp_path):
+    empty = spark.createDataFrame([], "line_no bigint, value string")
+    full_b = spark.createDataFrame(list(enumerate(BUSINESS_LINES)), "line_no bigint, value string")
+    full_r = spark.createDataFrame([(0, '{"review_id":"r","business_id":"e1","cool":1}')], "line_no bigint, value string")
+    for i, (b, r) in enumerate([(empty, full_r), (full_b, empty), (empty, empty)]):
+        summary = nightly.run_nightly(spark, b, r, *(str(tmp_path / f"{i}-{k}") for k in range(4)))
+        counts = {row.output: row.rows for row in summary.collect()}
+        assert counts["open_late"] == (2 if b is full_b else 0)
+        assert counts["rejects"] == (2 if b is full_b else 0)
+
+
+def test_a_city_may_hold_any_text(spark, tmp_path):
+    # A made-up city name with everything that delimited text finds hard.
+    city = 'C\nD;"E" '
+    lines = spark.createDataFrame([(0, json.dumps({"business_id": "b", "state": "S", "city": city, "postal_code": "1",
+                                                   "hours": {"Monday": "9:0-22:0"}}))], "line_no bigint, value string")
+    nightly.run_nightly(spark, lines, lines.limit(0), *(str(tmp_path / str(k)) for k in range(4)))
+    late = delimited.read_report_csv(spark, str(tmp_path / "1"), "state string, city string, count bigint")
+    assert [tuple(r) for r in late.collect()] == [("S", city, 1)]
+
+
+def test_a_failed_check_leaves_earlier_outputs(spark, tmp_path, monkeypatch):
+    _write_deliveries(tmp_path)
+    out, _ = _run(spark, tmp_path, "run1")
+    before = _data_lines(str(out / "coolest"))
+    monkeypatch.setattr(reports, "report_coolest_closed_sunday", lambda b, r, real=reports.report_coolest_closed_sunday: (
+        real(b, r).unionByName(real(b, r))))
+    with pytest.raises(postconditions.PublicationBlocked, match="one_row_per_area"):
+        _run(spark, tmp_path, "run2")
+    assert _data_lines(str(out / "coolest")) == before
+    assert not all(r.passed for r in spark.read.parquet(str(tmp_path / "run2")).collect())
+
+
+def test_no_staged_copy_is_left(spark, tmp_path):
+    _write_deliveries(tmp_path)
+    before = set(finished_folders(spark, work_dir(spark)))
+    shared = work_dir(spark).removeprefix("file:")
+    old = set(os.listdir(shared)) if os.path.isdir(shared) else set()
+    _run(spark, tmp_path, "run1")
+    left = set(os.listdir(shared)) - old if os.path.isdir(shared) else set()
+    assert not {name for name in left if name.startswith(("nightly-deliveries", "staged-reports"))}
+    assert set(finished_folders(spark, work_dir(spark))) == before
+
+
+def test_command_line_takes_two_inputs_and_three_outputs(spark, tmp_path, monkeypatch):
+    _write_deliveries(tmp_path)
+    monkeypatch.setattr(nightly, "build_session", lambda name: spark)
+    nightly.main(["--input_businesses", str(tmp_path / "in" / "business.json"), "--input_review", str(tmp_path / "in" / "review.json"),
+                  "--output_business_percentiles_prefix", str(tmp_path / "percentiles"),
+                  "--output_close_business_prefix", str(tmp_path / "late"),
+                  "--output_business_cool_reviews_prefix", str(tmp_path / "coolest")])
+    assert [len(_data_lines(str(tmp_path / name))) for name in ("percentiles", "late", "coolest")] == [4, 2, 4]

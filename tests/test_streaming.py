@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import rows_of
+from storefront import jobs
 from storefront.operators.reviews import count_reviews_per_business
 from storefront.plans import profiling, reports
 from storefront.sources import jsonlines, tables
@@ -90,3 +92,41 @@ def test_compacted_totals_match_batch(spark, sf_small, tmp_path):
     assert os.path.isdir(os.path.join(out, "snapshots"))
     batch = tables.reviews(spark, sf_small)
     assert rows_of(sr.cool_review_counts(spark, out)) == rows_of(count_reviews_per_business(batch))
+
+
+@pytest.mark.parametrize("job, batch", [
+    (sr.stream_cool_review_counts_job, jobs.count_reviews_per_business),
+    (sr.stream_vote_histogram_job, jobs.vote_histogram),
+    (sr.stream_report_coolest_closed_sunday_job, jobs.report_coolest_closed_sunday),
+    (sr.stream_scan_reviews_job, jobs.scan_reviews),
+])
+def test_jobs_read_tables_of_part_files(spark, sf_tiny, tmp_path, job, batch):
+    for table in ("businesses", "reviews", "review_lines"):
+        (tmp_path / f"{table}.parquet").mkdir()
+        _split_copy(os.path.join(sf_tiny, f"{table}.parquet"), str(tmp_path / f"{table}.parquet"), "part", 3)
+    want = rows_of(batch(spark, sf_tiny))
+    assert want
+    assert rows_of(job(spark, str(tmp_path))) == want
+    assert rows_of(job(spark, sf_tiny)) == want
+
+
+def test_coolest_stream_follows_a_changed_listing(spark, tmp_path):
+    schema = "business_id string, state string, city string, postal_code string, is_open int, hours map<string,string>"
+    place = ("S", "C", "1", 1)
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    review = "review_id string, user_id string, business_id string, stars double, useful bigint, funny bigint, cool bigint, text string, date string"
+    for sunday, ids in ((True, "aaab"), (False, "aabb")):
+        hours = {"Sunday": "9:0-10:0"} if sunday else {}
+        listing = spark.createDataFrame([("a", *place, hours), ("b", *place, {})], schema)
+        spark.createDataFrame([("r", "u", x, 5.0, 0, 0, 1, "", "") for x in ids], review).coalesce(1).write.mode("append").parquet(landing)
+        sr._run(sr.start_coolest_closed_sunday(listing, sr.read_stream(spark, landing, sr.REVIEW_SCHEMA), out, ckpt, available_now=True))
+    assert rows_of(sr.current_coolest_closed_sunday(spark, listing, out)) == [("S", "C", "1", "a", 5)]
+
+
+def test_folders_stay_few_over_many_batches(spark, tmp_path):
+    made = []
+    for batch in range(50):
+        rows = spark.createDataFrame([("k", batch)], sr.COUNTS_SCHEMA).coalesce(1)
+        sr.write_update(rows, batch, str(tmp_path), "business_id", "cool_reviews", sr.COUNTS_SCHEMA, 5, made)
+    assert rows_of(sr.cool_review_counts(spark, str(tmp_path))) == [("k", 49)]
+    assert len([x for part in ("updates", "snapshots") for x in os.listdir(tmp_path / part) if "=" in x]) <= 7
