@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -9,6 +11,13 @@ from xxhash import xxh3_64_intdigest
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts are held as Python objects at a time."""
+    for batch in batches:
+        for k in range(0, len(batch), rows):
+            yield batch.slice(k, rows)
+
+
 def texts_as_bytes(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them."""
     return batch.column(name).cast(pa.binary()).to_pylist()

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from storefront.llm.arrays import texts_as_bytes, windows
+from storefront.llm.arrays import slices, texts_as_bytes, windows
+from storefront.llm.bits import bit_filter, may_hold
 from storefront.llm.staging import saved
 
 #: Words in a window; shorter items are one window, down to the least length.
 WINDOW, LEAST_WORDS = 8, 5
-#: Bits of the filter that spares the join most windows of clean documents (2 MB).
-FILTER_BITS = 1 << 24
 REMEMBERED = 300_000
 UNITS = frozenset(
     "mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams pound pounds lb ounce ounces ton tons "
@@ -78,14 +77,17 @@ class Words(dict):
         return tuple(np.concatenate(x) if x else np.zeros(0, kind) for x, kind in ((codes, "u8"), (values, "u8"), (open_, "?")))
 
 
-def _runs(words: Words, text: bytes | None, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions, hashes and slot values of the runs that are at least half plain words."""
+def _runs(words: Words, text: bytes | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every run of the text, and the values in its placeholders.
+
+    A run of mostly placeholders would fit too much: it counts with its own values instead.
+    """
     codes, values, placed = words.template(text)
     if len(codes) < size:
-        return np.zeros(0, np.int64), codes[:0], values
+        return codes[:0], values
     slots = np.concatenate([[0], np.cumsum(placed)])
-    clear = np.flatnonzero(slots[size:] - slots[:-size] <= size // 2)
-    return clear, windows(codes, size)[clear], np.where(placed, values, 0)
+    plain = slots[size:] - slots[:-size] <= size // 2
+    return np.where(plain, windows(codes, size), windows(values, size)), np.where(placed, values, 0)
 
 
 _RUNS = "owner long, position long, size int, window long, slots array<long>"
@@ -107,28 +109,18 @@ def _slots(values: np.ndarray, start: int, size: int) -> list[int]:
 def _item_runs(items: DataFrame) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for item, text in zip(batch.column("item_id").to_pylist(), texts_as_bytes(batch), strict=True):
                 size = min(WINDOW, len((text or b"").split()))
                 if size >= LEAST_WORDS:
-                    at, hashes, values = _runs(words, text, size)
-                    found += [(item, p, size, h, _slots(values, p, size)) for p, h in zip(at.tolist(), hashes.view(np.int64).tolist(), strict=True)]
+                    hashes, values = _runs(words, text, size)
+                    found += [(item, p, size, h, _slots(values, p, size)) for p, h in enumerate(hashes.view(np.int64).tolist())]
             yield _rows(found)
 
     return items.select(F.col("item_id").cast("long"), "text").mapInArrow(runs, _RUNS)
 
 
-def _filter(runs: DataFrame) -> np.ndarray:
-    """A bit for every window of the benchmark, in an array of fixed size."""
-    bit = F.expr(f"window & {FILTER_BITS - 1}")
-    rows = (runs.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(window & 63 as int))").alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).collect())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[[row["word"] for row in rows]] = [row["bits"] for row in rows]
-    return bits.view(np.uint64)
-
-
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.3) -> DataFrame:
     """Documents that hold at least ``share`` of an item's windows in one alignment.
 
@@ -139,19 +131,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
     fewer than five words are too short to tell. Rows that repeat an id are one document.
     """
     items = saved(_item_runs(benchmark))
+    # The filter spares the join most windows of clean documents.
     sizes = [row["size"] for row in items.select("size").distinct().collect()]
-    bits = docs.sparkSession.sparkContext.broadcast(_filter(items))
+    bits = docs.sparkSession.sparkContext.broadcast(bit_filter(items, "window"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts_as_bytes(batch), strict=True):
                 for size in sizes:
-                    at, hashes, values = _runs(words, text, size)
-                    bit = hashes & np.uint64(FILTER_BITS - 1)
-                    hit = np.flatnonzero(bits.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
-                    found += [(doc, int(at[k]), size, int(hashes[k].astype(np.int64)), _slots(values, at[k], size)) for k in hit]
+                    hashes, values = _runs(words, text, size)
+                    found += [(doc, p, size, int(hashes[p].astype(np.int64)), _slots(values, p, size))
+                              for p in np.flatnonzero(may_hold(bits.value, hashes)).tolist()]
             yield _rows(found)
 
     inside = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(runs, _RUNS)

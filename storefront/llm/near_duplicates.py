@@ -17,7 +17,7 @@ where they would join components that are still apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from storefront.llm.arrays import mix, texts_as_bytes, windows, word_hashes
+from storefront.llm.arrays import mix, slices, texts_as_bytes, windows, word_hashes
+from storefront.llm.bits import bit_filter, may_hold
 from storefront.llm.components import connected_components
 from storefront.llm.staging import saved
 
@@ -55,7 +56,7 @@ def signature(shingles: np.ndarray) -> bytes:
 
 def _sketch(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(text, size) for text in texts_as_bytes(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -105,7 +106,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have at least ``percent`` per cent of their union in common."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True):
                 both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
@@ -163,18 +164,26 @@ def _across(pairs: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _sets_of(source: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
-    """The full shingle sets of the documents that stand in a pair."""
+    """The full shingle sets of the documents that stand in a pair, and of a few others."""
+    return full_shingles(source, pairs, lambda text: shingle_set(text, shingle))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, len(batch), 256):
-                part = batch.slice(k, 256)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([shingle_set(t, shingle).tobytes() for t in texts_as_bytes(part)], pa.binary())],
-                    ["doc_id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return source.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary")
+def full_shingles(source: DataFrame, pairs: DataFrame, shingles: Callable[[bytes | None], np.ndarray]) -> DataFrame:
+    """``doc_id`` and ``shingles`` for the ids in the columns ``a`` and ``b`` of ``pairs``.
+
+    A filter of fixed size picks the rows while they are read, so that no text is shuffled.
+    It lets a few more pass, which find no pair to join.
+    """
+    wanted = source.sparkSession.sparkContext.broadcast(bit_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            part = batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id").to_numpy())))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([shingles(text).tobytes() for text in texts_as_bytes(part)], pa.binary())],
+                ["doc_id", "shingles"])
+
+    return source.where("doc_id is not null").mapInArrow(found, "doc_id long, shingles binary")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
