@@ -17,7 +17,8 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 def prose(seed: int, words: int, vocabulary: int = 2000) -> str:
     """The same words for the same seed."""
     draw = random.Random(seed)
-    return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(words))
+    letters = str.maketrans("0123456789", "aeiounrstl")
+    return " ".join(f"w{draw.randrange(vocabulary)}".translate(letters) for _ in range(words))
 
 
 @pytest.fixture(scope="session")
