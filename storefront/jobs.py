@@ -10,7 +10,6 @@ directly over its own inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storefront.operators import reviews as review_ops
 from storefront.operators import schedule
