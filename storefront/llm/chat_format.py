@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.llm.arrays import slices
+
 _CONTROL = re.compile(r"(\\*)(### |</turn>)")
 _TURN = re.compile(r"### ([^:\n]*): (.*)\n</turn>\n", re.S)
 _ROLE = {"\\": "\\\\", ":": "\\c", "\n": "\\n"}
@@ -60,7 +62,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             roles = [role or "" for role in batch.column("role").to_pylist()]
             found = [render(role, text or "") for role, text in zip(roles, batch.column("text").to_pylist(), strict=True)]
             spans = [span if role == LEARNED else (0, 0) for role, (_, *span) in zip(roles, found, strict=True)]

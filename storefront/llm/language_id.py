@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm.arrays import texts_as_bytes
+from storefront.llm.arrays import slices, texts_as_bytes
 from storefront.llm.staging import saved
 
 #: Languages by family. One that is not listed is a family of its own.
@@ -95,7 +95,7 @@ class LanguageModel:
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts = texts_as_bytes(batch)
         keep = pa.array([has_letter(text) for text in texts], pa.bool_())
         vectors = pa.array([features(text) for text in texts if has_letter(text)], pa.list_(pa.float64()))
@@ -140,7 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.predict(text) for text in texts_as_bytes(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
@@ -150,11 +150,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has a language."""
+    """The rows of ``docs``, with all their columns, whose text has a language.
+
+    A model that has learned nothing, for want of labels, keeps every text with a letter.
+    """
+    speaks = (lambda text: model.predict(text)[0] != UNKNOWN) if model.languages else has_letter
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([model.predict(text)[0] != UNKNOWN for text in texts_as_bytes(batch)], pa.bool_()))
+        for batch in slices(batches):
+            yield batch.filter(pa.array([speaks(text) for text in texts_as_bytes(batch)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_128_digest
 
-from storefront.llm.arrays import mix, texts_as_bytes
+from storefront.llm.arrays import mix, slices, texts_as_bytes
 from storefront.llm.staging import saved
 
 #: Keys in a shard, on average, and shards in one broadcast (about 40 MB).
@@ -117,7 +117,7 @@ def frequent_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """Hashes of the long keys that at least ``min_docs`` documents hold, with count and largest id."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column("doc_id").to_pylist()
             hashes = [np.unique(_long_keys(text, min_chars)[1], axis=0) for text in texts_as_bytes(batch)]
             repeats = np.repeat(np.arange(len(ids)), [len(x) for x in hashes])
@@ -191,7 +191,7 @@ def _probe(marked: DataFrame, held, shards: int, min_chars: int, last: bool) ->
         return result
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, texts = batch.column("doc_id").to_pylist(), texts_as_bytes(batch)
             dropped = [a + b for a, b in zip(batch.column("dropped").to_pylist(), found(ids, texts), strict=True)]
             if not last:

@@ -13,7 +13,7 @@ import tiktoken
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 class WordIds(dict):
