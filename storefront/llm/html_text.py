@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-A page becomes a tree of elements. Menus, headers, footers, forms and other elements
-that declare themselves to be no content are left out. Each remaining element gets a density:
+A page becomes a tree of elements. Menus, headers, footers and other elements that are
+no content by their tag are left out. So are forms and elements whose labels speak of something beside the
+article, unless they hold so much of the page's text that they must be around it. Each remaining element gets a density:
 its characters per tag, lowered by the share of them that stand in links. The element whose
 children have the largest sum of densities is the core of the text. The lowest density
 on its path up to the body is the threshold: siblings along that path that reach it
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from html import unescape
 from math import e, log
 
@@ -30,12 +32,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript template iframe svg math".split())
 #: Elements that hold no part of an article.
-NO_CONTENT = RAW | frozenset("head nav footer aside form button select menu dialog object canvas audio video".split())
+NO_CONTENT = RAW | frozenset("head nav footer aside button select menu dialog object canvas audio video".split())
 #: Words in a class, id or role that mark an element as something beside the article.
 BESIDE = frozenset(
     "ad ads advert advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: What a character counts in a form or in an element with such a word, against one outside.
+DOUBT = 0.1
 #: Elements inside a line of text; all others start and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -53,6 +57,7 @@ class Element:
     tag: str
     parent: Element | None
     content: bool
+    beside: bool = False
     children: list[Element | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -64,10 +69,9 @@ class Element:
         return [x for x in self.children if isinstance(x, Element)]
 
 
-def _beside(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in NO_CONTENT:
-        return True
-    if tag == "header" and not _within(parent, "article"):
+def _beside(tag: str, attributes: str) -> bool:
+    """Whether a form or a label makes it likely that an element is beside the article."""
+    if tag == "form":
         return True
     for found in _LABELS.findall(attributes) if "=" in attributes and tag not in ("html", "body", "article", "main") else ():
         if not BESIDE.isdisjoint(re.split(r"[^a-z]+", "".join(found).lower())):
@@ -111,7 +115,9 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             at = _close(at, {"p"}, SCOPES)
         if tag in CLOSES:
             at = _close(at, CLOSES[tag], SCOPES)
-        element = Element(tag, at, at.content and not _beside(tag, attributes, at))
+        no_content = tag in NO_CONTENT or tag == "header" and not _within(at, "article")
+        element = Element(tag, at, at.content and not no_content)
+        element.beside = element.content and _beside(tag, attributes)
         if element.content:
             at.children.append(element)
             order.append(element)
@@ -125,6 +131,45 @@ def parse(html: str) -> tuple[Element, list[Element]]:
     return root, order
 
 
+def _marked(element: Element) -> Iterator[Element]:
+    """The outermost elements within one that are likely to be beside the article."""
+    open_ = element.elements()
+    while open_:
+        x = open_.pop()
+        if x.beside:
+            yield x
+        else:
+            open_ += x.elements()
+
+
+def without_beside(root: Element, order: list[Element]) -> list[Element]:
+    """Take what is beside the article out of the tree; return the elements that stay.
+
+    An element that outweighs all text outside such elements, even in doubt, is a wrapper of
+    the article. It stays, and what is inside it is judged in the same way.
+    """
+    free, weight = {}, {}
+    for x in reversed(order):
+        own = 0 if x.tag == "a" else sum(len("".join(part.split())) for part in x.children if isinstance(part, str))
+        inner = x.elements() if x.tag != "a" else []
+        free[id(x)] = own + sum(free[id(y)] for y in inner if not y.beside)
+        weight[id(x)] = (own + sum(weight[id(y)] for y in inner)) * (DOUBT if x.beside else 1)
+    outside, heap, at = free[id(root)], [], {id(x): k for k, x in enumerate(order)}
+    judged = [root]
+    while judged:
+        for x in _marked(judged.pop()):
+            heappush(heap, (-weight[id(x)], at[id(x)]))
+        if heap and -heap[0][0] > outside:
+            wrapper = order[heappop(heap)[1]]
+            wrapper.beside = False
+            outside += free[id(wrapper)]
+            judged.append(wrapper)
+    for x in order:
+        x.content = not x.beside and (x.parent is None or x.parent.content)
+        x.children = [y for y in x.children if isinstance(y, str) or not y.beside]
+    return [x for x in order if x.content]
+
+
 def weigh(root: Element, order: list[Element]) -> None:
     """Fill in characters, tags and the composite density of every element."""
     for element in reversed(order):
@@ -177,6 +222,7 @@ def _blocks(element: Element) -> Iterator[str]:
 def main_text(html: str) -> str:
     """The blocks of the page's main text, one per line."""
     root, order = parse(html.replace("\0", " "))
+    order = without_beside(root, order)
     weigh(root, order)
     if not root.chars:
         return ""

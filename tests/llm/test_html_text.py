@@ -18,6 +18,9 @@ PAGES = [
      "A & B\nFirst part, with bold and a link.\nSecond part."),
     (f"<body><header>Site</header><div><h2>Title</h2><div>{ARTICLE}</div></div><aside>More</aside>",
      "Title\nA & B\nFirst part, with bold and a link.\nSecond part."),
+    (f"<body class=x><div class='wrap no-sidebar'>{BESIDE}<p>{'Some long text. ' * 20}</p></div></body>", ("Some long text. " * 20).strip()),
+    (f"<body><p>Hello</p><div id=social-science>{'<p>Some long text.</p>' * 20}</div>{BESIDE}</body>", "\n".join(["Some long text."] * 20)),
+    (f"<body><form action=x><article>{'<p>Some long text.</p>' * 20}<form><p>Your address</p></form></article></form>", "\n".join(["Some long text."] * 20)),
     ("<ul><li>one<li>two</ul>", "one\ntwo"),
     ("<nav>only a menu</nav>", ""),
     ("<!-- open comment <p>x</p>", ""),
