@@ -4,9 +4,10 @@ A page becomes a tree of elements. Menus, headers, footers and other elements th
 no content by their tag are left out. So are forms and elements whose labels speak of something beside the
 article, unless they hold so much of the page's text that they must be around it. Each remaining element gets a density:
 its characters per tag, lowered by the share of them that stand in links. The element whose
-children have the largest sum of densities is the core of the text. The lowest density
-on its path up to the body is the threshold: siblings along that path that reach it
-belong to the text as well, such as a heading or a part in a box of its own.
+children have the largest sum of densities is the core of the text; an ``<article>`` or else a ``<main>`` around it
+belongs to it whole. The lowest density on the core's path up to the body is the threshold: siblings
+along that path that reach it belong to the text as well, such as a part in a box of its own, and
+so do headings and further articles that are not mostly links.
 """
 
 from __future__ import annotations
@@ -115,7 +116,7 @@ def parse(html: str) -> tuple[Element, list[Element]]:
             at = _close(at, {"p"}, SCOPES)
         if tag in CLOSES:
             at = _close(at, CLOSES[tag], SCOPES)
-        no_content = tag in NO_CONTENT or tag == "header" and not _within(at, "article")
+        no_content = tag in NO_CONTENT or tag == "header" and not _within(at, "article") and not _within(at, "main")
         element = Element(tag, at, at.content and not no_content)
         element.beside = element.content and _beside(tag, attributes)
         if element.content:
@@ -191,17 +192,23 @@ def weigh(root: Element, order: list[Element]) -> None:
 def core(root: Element, order: list[Element]) -> list[Element]:
     """The elements that hold the text, in page order."""
     best = max(order, key=lambda x: sum(child.density for child in x.elements()) or x.density / 2)
-    if article := _within(best, "article") or _within(best, "main"):
-        return [article]
+    best = _within(best, "article") or _within(best, "main") or best
+    while article := _within(best.parent, "article"):
+        best = article
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold, chosen = min(x.density for x in path), {id(best)}
     for below, above in zip(path, path[1:], strict=False):
-        chosen |= {id(x) for x in above.elements() if x is not below and (x.density >= threshold or x.tag in HEADINGS)}
+        chosen |= {id(x) for x in above.elements() if x is not below and (x.density >= threshold or _part(x))}
     return [x for x in order if id(x) in chosen]
 
 
+def _part(element: Element) -> bool:
+    """Whether an element next to the core belongs to the text however short it is."""
+    return element.tag in HEADINGS or element.tag in ("article", "header", "hgroup") and 2 * element.link_chars < element.chars
+
+
 def _blocks(element: Element) -> Iterator[str]:
     """Texts of an element, with a line feed of its own wherever a block starts or ends."""
     stack: list[Element | str] = [element]

@@ -21,6 +21,10 @@ PAGES = [
     (f"<body class=x><div class='wrap no-sidebar'>{BESIDE}<p>{'Some long text. ' * 20}</p></div></body>", ("Some long text. " * 20).strip()),
     (f"<body><p>Hello</p><div id=social-science>{'<p>Some long text.</p>' * 20}</div>{BESIDE}</body>", "\n".join(["Some long text."] * 20)),
     (f"<body><form action=x><article>{'<p>Some long text.</p>' * 20}<form><p>Your address</p></form></article></form>", "\n".join(["Some long text."] * 20)),
+    (f"<main><header><h1>Title</h1></header><article>{'<p>First part of the text.</p>' * 9}</article><article><p>Short part.</p></article>"
+     "<article><a>More to read</a></article></main>", "\n".join(["Title"] + ["First part of the text."] * 9 + ["Short part."])),
+    (f"<article><p>Before.</p><article>{'<p>A long quoted text.</p>' * 9}</article><p>After.</p></article>",
+     "\n".join(["Before."] + ["A long quoted text."] * 9 + ["After."])),
     ("<ul><li>one<li>two</ul>", "one\ntwo"),
     ("<nav>only a menu</nav>", ""),
     ("<!-- open comment <p>x</p>", ""),
