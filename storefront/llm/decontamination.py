@@ -1,9 +1,10 @@
 """Benchmark items inside documents, also with their numbers, names and units exchanged.
 
 Texts become templates: numbers, names and units turn into typed placeholders, other
-words into lower case without punctuation. Runs of template words of a document are
-joined by hash with those of the benchmark. For every item that a document holds part
-of at one alignment, each value in the item must stand for one value in the document;
+words into lower case without punctuation. A text with names of several words has a second
+form, in which each such name is one placeholder, so that a name may stand for a longer one. Runs of
+template words of a document are joined by hash with those of the benchmark. Runs found in one
+place of a document are judged together: each value in the item must stand for one value in the document;
 where it stands for several, the texts share a common phrase and not a question.
 """
 
@@ -24,6 +25,8 @@ from storefront.llm.staging import saved
 
 #: Words in a window; shorter items are one window, down to the least length.
 WINDOW, LEAST_WORDS = 8, 5
+#: Words in a name; more capitals in a row are a title.
+NAME_WORDS = 4
 REMEMBERED = 300_000
 UNITS = frozenset(
     "mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams pound pounds lb ounce ounces ton tons "
@@ -77,33 +80,54 @@ class Words(dict):
         return tuple(np.concatenate(x) if x else np.zeros(0, kind) for x, kind in ((codes, "u8"), (values, "u8"), (open_, "?")))
 
 
-def _runs(words: Words, text: bytes | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every run of the text, and the values in its placeholders.
+def _one_name(codes: np.ndarray, values: np.ndarray, placed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The same template with one placeholder for each name of several words; None without such a name."""
+    name = placed & (codes == NAME)
+    if not (name[1:] & name[:-1]).any():
+        return None
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], name, [False]])))
+    first, length = edges[::2], edges[1::2] - edges[::2]
+    keep, values = np.ones(len(codes), bool), values.copy()
+    for k in range(1, NAME_WORDS):
+        at = first[(length > k) & (length <= NAME_WORDS)]
+        values[at] = values[at] * np.uint64(31) + values[at + k]
+        keep[at + k] = False
+    return codes[keep], values[keep], placed[keep]
+
+
+def _forms(words: Words, text: bytes | None) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    template = words.template(text)
+    short = _one_name(*template)
+    return [template, short] if short else [template]
+
+
+def _runs(form: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> np.ndarray:
+    """A hash for every run of a template.
 
     A run of mostly placeholders would fit too much: it counts with its own values instead.
     """
-    codes, values, placed = words.template(text)
+    codes, values, placed = form
     if len(codes) < size:
-        return codes[:0], values
+        return codes[:0]
     slots = np.concatenate([[0], np.cumsum(placed)])
     plain = slots[size:] - slots[:-size] <= size // 2
-    return np.where(plain, windows(codes, size), windows(values, size)), np.where(placed, values, 0)
+    return np.where(plain, windows(codes, size), windows(values, size))
 
 
 _RUNS = "owner long, position long, size int, window long, slots array<long>"
+_ITEM_RUNS = f"{_RUNS}, places array<long>, form int, windows int"
 
 
-def _rows(found: list[tuple]) -> pa.RecordBatch:
+def _rows(found: list[tuple], schema: str) -> pa.RecordBatch:
     """Rows of runs: owner, position, size, window and its slot values, in order."""
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
-    columns = zip(*found, strict=True) if found else [()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
-                                      [x.split()[0] for x in _RUNS.split(", ")])
+    kinds = {"long": pa.int64(), "int": pa.int32(), "array<long>": pa.list_(pa.int64())}
+    names, types = zip(*(x.split() for x in schema.split(", ")), strict=True)
+    columns = zip(*found, strict=True) if found else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, kind in zip(columns, types, strict=True)], list(names))
 
 
-def _slots(values: np.ndarray, start: int, size: int) -> list[int]:
-    part = values[start : start + size]
-    return part[part != 0].view(np.int64).tolist()
+def _slots(form: tuple[np.ndarray, np.ndarray, np.ndarray], start: int, size: int) -> list[int]:
+    return form[1][start : start + size][form[2][start : start + size]].view(np.int64).tolist()
 
 
 def _item_runs(items: DataFrame) -> DataFrame:
@@ -112,17 +136,40 @@ def _item_runs(items: DataFrame) -> DataFrame:
         for batch in slices(batches):
             found = []
             for item, text in zip(batch.column("item_id").to_pylist(), texts_as_bytes(batch), strict=True):
-                size = min(WINDOW, len((text or b"").split()))
-                if size >= LEAST_WORDS:
-                    hashes, values = _runs(words, text, size)
-                    found += [(item, p, size, h, _slots(values, p, size)) for p, h in enumerate(hashes.view(np.int64).tolist())]
-            yield _rows(found)
+                for number, form in enumerate(_forms(words, text)):
+                    size = min(WINDOW, len(form[0]))
+                    if size >= LEAST_WORDS:
+                        hashes = _runs(form, size).view(np.int64).tolist()
+                        found += [(item, p, size, h, _slots(form, p, size), (p + np.flatnonzero(form[2][p : p + size])).tolist(), number, len(hashes))
+                                  for p, h in enumerate(hashes)]
+            yield _rows(found, _ITEM_RUNS)
+
+    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(runs, _ITEM_RUNS)
+
+
+def held(runs: list[dict]) -> tuple[int, int]:
+    """How many runs of an item a place holds with fitting values, and how many values it replaces.
+
+    Each of ``runs`` has its ``item_position``, the ``places`` of its placeholders in the item, and
+    their values in the item (``item_slots``) and in the document (``slots``).
+    """
+    seen = {x for run in runs for x in zip(run["places"], run["item_slots"], run["slots"], strict=True)}
+    fitting = runs if len({x[1:] for x in seen}) == len({x[1] for x in seen}) else []
+    replaced = {value for run in fitting for value, other in zip(run["item_slots"], run["slots"], strict=True) if value != other}
+    return len({run["item_position"] for run in fitting}), len(replaced)
+
 
-    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(runs, _RUNS)
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        counts = [held(runs) for runs in batch.column("runs").to_pylist()]
+        shares = [found / all_ for (found, _), all_ in zip(counts, batch.column("windows").to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("item_id"), pa.array(shares, pa.float64()), pa.array([-n for _, n in counts], pa.int32())],
+            ["doc_id", "item_id", "share", "less"])
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.3) -> DataFrame:
-    """Documents that hold at least ``share`` of an item's windows in one alignment.
+    """Documents that hold at least ``share`` of an item's windows in one place.
 
     ``docs`` needs ``doc_id`` (integer) and ``text``, ``benchmark`` needs ``item_id``
     (integer) and ``text``; other columns are left out. Returns one row for each document
@@ -140,31 +187,29 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
         for batch in slices(batches):
             found = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts_as_bytes(batch), strict=True):
-                for size in sizes:
-                    hashes, values = _runs(words, text, size)
-                    found += [(doc, p, size, int(hashes[p].astype(np.int64)), _slots(values, p, size))
-                              for p in np.flatnonzero(may_hold(bits.value, hashes)).tolist()]
-            yield _rows(found)
+                for form in _forms(words, text):
+                    for size in sizes:
+                        hashes = _runs(form, size)
+                        found += [(doc, p, size, int(hashes[p].astype(np.int64)), _slots(form, p, size))
+                                  for p in np.flatnonzero(may_hold(bits.value, hashes)).tolist()]
+            yield _rows(found, _RUNS)
 
     inside = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(runs, _RUNS)
     own = items.select(F.col("owner").alias("item_id"), F.col("position").alias("item_position"), "size", "window",
-                       F.col("slots").alias("item_slots"))
-    totals = own.groupBy("item_id").agg(F.countDistinct("item_position").alias("windows"))
-    pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
-    aligned = (inside.join(own, ["window", "size"])
-               .where(F.size("slots") == F.size("item_slots"))
-               .select(F.col("owner").alias("doc_id"), "item_id", (F.col("position") - F.col("item_position")).alias("shift"),
-                       "item_position", pairs.alias("pairs"))
-               .groupBy("doc_id", "item_id", "shift")
-               .agg(F.countDistinct("item_position").alias("found"),
-                    F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))
-    exchanged = F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))
-    return (aligned.where(consistent).groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("found", (-exchanged).alias("less"))).alias("best"))
-            .join(totals, "item_id")
-            .select("doc_id", "item_id", (F.col("best.found") / F.col("windows")).alias("share"), (-F.col("best.less")).alias("exchanged"))
-            .where(F.col("share") >= share))
+                       F.col("slots").alias("item_slots"), "places", "form", "windows")
+    # Places overlap by half: runs that are shifted by up to an item's length against each other share one.
+    place = F.floor((F.col("position") - F.col("item_position")) / (F.col("windows") + WINDOW))
+    together = (inside.join(own, ["window", "size"])
+                .where(F.size("slots") == F.size("item_slots"))
+                .select(F.col("owner").alias("doc_id"), "item_id", "form", "windows", F.explode(F.array(place, place - 1)).alias("place"),
+                        "item_position", F.struct("item_position", "places", "item_slots", "slots").alias("run"))
+                .groupBy("doc_id", "item_id", "form", "windows", "place")
+                .agg(F.collect_set("run").alias("runs"), F.size(F.collect_set("item_position")).alias("found"))
+                .where(F.col("found") / F.col("windows") >= share))
+    return (together.select("doc_id", "item_id", "windows", "runs").mapInArrow(_judge, "doc_id long, item_id long, share double, less int")
+            .where(F.col("share") >= share).groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct("share", "less")).alias("best"))
+            .select("doc_id", "item_id", "best.share", (-F.col("best.less")).alias("exchanged")))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.3) -> DataFrame:

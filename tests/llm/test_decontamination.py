@@ -42,6 +42,14 @@ def test_one_value_for_two_is_no_copy(spark, documents):
     assert set(found(spark, documents, [(1, same), (2, mixed)], item)) == {(1, 0)}
 
 
+def test_names_of_another_length(spark, documents):
+    longer = ITEMS[0][1].replace("Anna", "Anna Maria").replace("Bremen", "New York")
+    got = found(spark, documents, [(1, f"{prose(5, 30)} {longer} {prose(6, 30)}")])
+    back = found(spark, documents, [(1, ITEMS[0][1])], [(0, longer)])
+    # Runs of mostly placeholders only count verbatim.
+    assert set(got) == set(back) == {(1, 0)} and min(got[1, 0].share, back[1, 0].share) > 0.8 and got[1, 0].exchanged == 2
+
+
 def test_other_rows_stay_with_their_columns(spark, documents):
     docs = documents([(1, prose(1, 40)), (2, "clean"), (None, prose(1, 40)), (3, None)])
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
