@@ -4,13 +4,14 @@ Texts become templates: numbers, names and units turn into typed placeholders, o
 words into lower case without punctuation. A text with names of several words has a second
 form, in which each such name is one placeholder, so that a name may stand for a longer one. Runs of
 template words of a document are joined by hash with those of the benchmark. Runs found in one
-place of a document are judged together: each value in the item must stand for one value in the document;
-where it stands for several, the texts share a common phrase and not a question.
+place of a document are judged together: each value in the item stands for the value that most of its
+occurrences have in the document, and runs with other values do not count unless they are verbatim.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -154,7 +155,10 @@ def held(runs: list[dict]) -> tuple[int, int]:
     their values in the item (``item_slots``) and in the document (``slots``).
     """
     seen = {x for run in runs for x in zip(run["places"], run["item_slots"], run["slots"], strict=True)}
-    fitting = runs if len({x[1:] for x in seen}) == len({x[1] for x in seen}) else []
+    places = Counter(value for _, value in {(place, value) for place, value, _ in seen})
+    # A value that stands for several, none of them at most of its places, stands for none.
+    stands = {(value, other) for (value, other), n in Counter(x[1:] for x in seen).items() if 2 * n > places[value]}
+    fitting = [run for run in runs if run["item_slots"] == run["slots"] or stands.issuperset(zip(run["item_slots"], run["slots"], strict=True))]
     replaced = {value for run in fitting for value, other in zip(run["item_slots"], run["slots"], strict=True) if value != other}
     return len({run["item_position"] for run in fitting}), len(replaced)
 

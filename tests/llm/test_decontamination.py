@@ -50,6 +50,12 @@ def test_names_of_another_length(spark, documents):
     assert set(got) == set(back) == {(1, 0)} and min(got[1, 0].share, back[1, 0].share) > 0.8 and got[1, 0].exchanged == 2
 
 
+def test_one_odd_value_does_not_hide_the_rest(spark, documents):
+    item = " ".join(f"{prose(k, 9)} Anna" for k in range(3)) + f" {prose(4, 9)}"
+    copy = "Ana".join(item.rsplit("Anna", 1))
+    assert 0.5 < found(spark, documents, [(1, copy)], [(0, item)])[1, 0].share < 1
+
+
 def test_other_rows_stay_with_their_columns(spark, documents):
     docs = documents([(1, prose(1, 40)), (2, "clean"), (None, prose(1, 40)), (3, None)])
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
