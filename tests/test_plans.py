@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from storefront import jobs
+from storefront.operators.reviews import count_reviews_per_business
 from storefront.plans import reports
 from storefront.sources import tables
 
@@ -37,12 +38,18 @@ def test_report_scans_are_pruned_and_filtered(spark, sf_small):
     assert "ReadSchema: struct<city:string,state:string,postal_code:string,hours:map<string,string>>" in plan
 
 
-@pytest.mark.parametrize("job", [jobs.report_hours_percentiles, jobs.report_open_late,
-                                 jobs.report_coolest_closed_sunday, jobs.count_reviews_per_business,
-                                 jobs.report_review_activity_by_month],
-                         ids=lambda j: j.__name__)
-def test_aggregates_are_partial_before_the_shuffle(spark, sf_small, job):
-    plan = _plan(job(spark, sf_small))
+AGGREGATES = {
+    "hours percentiles": lambda b, r: reports.report_hours_percentiles(b),
+    "open late": lambda b, r: reports.report_open_late(b),
+    "coolest closed on Sunday": reports.report_coolest_closed_sunday,
+    "cool reviews per business": lambda b, r: count_reviews_per_business(r),
+    "review activity by month": reports.report_review_activity_by_month,
+}
+
+
+@pytest.mark.parametrize("report", AGGREGATES.values(), ids=AGGREGATES.keys())
+def test_aggregates_are_partial_before_the_shuffle(spark, sf_small, report):
+    plan = _plan(report(tables.businesses(spark, sf_small), tables.reviews(spark, sf_small)))
     # In the tree text a child follows its parent: the partial aggregate must
     # sit below the first shuffle.
     assert "Exchange hashpartitioning" in plan and "partial_" in plan
