@@ -130,7 +130,7 @@ NAMES = ["doc_id", "start", "length", "ids", "loss_tokens", "doc_tokens", "seque
 
 
 def pack(docs: DataFrame, limits: Limits = Limits(), prompt: str | None = None, cut: bool = True,
-         ranks_file: str | None = None) -> DataFrame:
+         vocabulary: str | None = None) -> DataFrame:
     """Pack every row of ``docs`` (``doc_id``, ``text``) into sequences within ``limits``.
 
     An example is its prompt's ids, its text's ids and ``END``; only what follows the
@@ -146,7 +146,7 @@ def pack(docs: DataFrame, limits: Limits = Limits(), prompt: str | None = None,
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_ids(ranks_file)
+        encoder = word_ids(vocabulary)
         packer = Packer(limits, cut, first_sequence=TaskContext.get().partitionId() << 40)
         for batch in batches:
             for k in range(0, len(batch), POOL):

@@ -1,50 +1,66 @@
-"""Token ids of whole texts, with a memory for words seen before."""
+"""Token ids of whole texts, with a memory for words seen before.
+
+The tokenizers library defines the ids. It encodes whatever isn't a plain short word;
+those words, nearly all of a text, come from tiktoken with the same vocabulary, which gives
+the same ids several times faster.
+"""
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
 REMEMBERED = 150_000
+#: A space beside other white space, where splitting at every space would change the ids.
+_UNEVEN = re.compile(r" (?:\s|$)")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
 class WordIds(dict):
     """Ids of words that follow a single space, as bytes of 32-bit integers."""
 
-    def __init__(self, ranks_file: str):
-        with open(ranks_file, "rb") as lines:
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
+        self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        with open(f"{vocabulary}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.plain = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encode(" " + word)).tobytes()
-        if len(word) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
+        if len(word) > 64 or " " in word or "<|" in word:
+            return self.whole(" " + word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = ids = array("I", self.plain(" " + word)).tobytes()
         return ids
 
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def ids(self, text: str) -> np.ndarray:
         """The ids of a text.
 
         The split never joins a word to what precedes its space, so words can be
-        encoded one by one, except around runs of spaces.
+        encoded one by one, except around runs of white space.
         """
-        if "  " in text or text.endswith(" "):
-            return np.array(self.encode(text), np.uint32)
-        first, *rest = text.split(" ")
-        return np.frombuffer(array("I", self.encode(first)).tobytes() + b"".join(map(self.__getitem__, rest)), np.uint32)
+        first, *rest = _BETWEEN_WORDS.split(text) if _UNEVEN.search(text) else text.split(" ")
+        return np.frombuffer(self.whole(first) + b"".join(map(self.__getitem__, rest)), np.uint32)
 
 
 @lru_cache(maxsize=2)
-def word_ids(ranks_file: str | None = None) -> WordIds:
-    """The encoder of this process; by default the one of the folder named by TOKENIZER_DIR."""
-    return WordIds(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+def word_ids(vocabulary: str | None = None) -> WordIds:
+    """The encoder of this process, from the files ``vocabulary`` + ``.json`` and ``.tiktoken``.
+
+    By default they are in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    return WordIds(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))

@@ -14,14 +14,13 @@ from storefront.llm import packing
 from storefront.llm.tokens import word_ids
 
 TEXTS = [None, "", " ", "a", "one two", " leading", "trailing ", "two  spaces", "a\n b", "a\n\n  b \n", "tab\t x", "it's we'll",
-         "École über 123 4,5!", "<|endoftext|> x", "\xa0 y", "🙂 🙂🙂", prose(1, 3000), "x" * 5000, *(prose(k, 40) for k in range(60))]
+         "École über 123 4,5!", "<|endoftext|> x", "a <|endoftext|>b <|x", "a\n \nb \t c",
+         " " * 2_000_000, "\n" * 2_000_000, "\xa0 y", "🙂 🙂🙂", prose(1, 3000), "x" * 5000, *(prose(k, 40) for k in range(60))]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_are_the_tokenizers(tokenizer):
