@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10000
 
 
-def exact_percentiles(value: Column, percents: tuple[float, ...]) -> Column:
-    """Array of exact, truncated percentiles of ``value``, one per percent (0-100)."""
+def exact_percentiles(value: Column, percents: tuple[float, ...], count: Column | int = 1) -> Column:
+    """Array of exact, truncated percentiles of ``value``, one per percent (0-100).
+
+    Each row stands for ``count`` equal values.
+    """
     fractions = F.array(*[F.lit(p / 100.0) for p in percents])
-    interpolated = F.percentile(value, fractions)
+    interpolated = F.percentile(value, fractions, count)
     return F.transform(interpolated, lambda x: F.floor(F.round(x, 6)).cast("bigint"))
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.operators import opening, schedule
 from storefront.operators import reviews as review_ops
-from storefront.operators import schedule
-from storefront.plans import profiling, reports
+from storefront.plans import history, profiling, reports
 from storefront.session import new_run_dir
 from storefront.sources import delimited, jsonlines, tables
 
@@ -233,3 +233,15 @@ def reject_bad_records(spark: SparkSession, folder: str) -> DataFrame:
 def reject_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return jsonlines.reject_counts_by_reason(tables.business_lines(spark, folder),
                                              tables.review_lines(spark, folder))
+
+
+# Jobs over all delivered nights.
+
+def merge_weekly_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of the week in which each currently listed business is open."""
+    listing = history.business_history(tables.delivered_lines(spark, folder), new_run_dir(spark, "business-history"))
+    return opening.merge_weekly_hours(history.current_listing(listing))
+
+
+def open_businesses_by_half_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return opening.open_businesses_by_half_hour(tables.businesses(spark, folder))

@@ -331,12 +331,14 @@ def stage_delivery(classified: DataFrame, keep: tuple[str, ...] | list[str], pat
     return _told(obs, source)
 
 
-def read_staged(spark: SparkSession, path: str, status: str, fields=()) -> DataFrame:
+def read_staged(spark: SparkSession, path: str, status: str, fields=(), line_no: str = "bigint") -> DataFrame:
     """The ``accepted`` or ``rejected`` part of a staged delivery, with the given record fields.
 
+    ``line_no`` is the type of whatever the delivery names its lines by.
+
     The schema is stated, so that a delivery without any line reads as an empty table.
     """
-    schema = _ddl([("line_no", "bigint"), ("value", "string"), ("reason", "string"), *fields, ("status", "string")])
+    schema = _ddl([("line_no", line_no), ("value", "string"), ("reason", "string"), *fields, ("status", "string")])
     return spark.read.schema(schema).parquet(path).filter(F.col("status") == status).drop("status")
 
 

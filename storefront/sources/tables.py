@@ -37,3 +37,8 @@ def business_lines(spark: SparkSession, folder: str) -> DataFrame:
 def review_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw review JSON Lines delivery: ``line_no, value``."""
     return read_table(spark, folder, "review_lines")
+
+
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of all nights: ``line_id, source, file_name, delivery_date, value``."""
+    return read_table(spark, folder, "delivered_lines")
