@@ -10,6 +10,11 @@ candidates follows the number of documents, whatever the size of a group. The
 orders are range-partitioned, which splits even a group of near copies that holds
 a large part of all rows.
 
+Where more documents share a prefix than are paired with each other, the region has a
+centre: an original is close to all its edited copies, which may be far from each other, and so
+has by far the most promising partners. Every document of a dense region is also paired with
+its centres.
+
 Candidates whose signatures agree enough are confirmed on the full sets. The most
 promising partners of every document come first; later candidates are confirmed only
 where they would join components that are still apart.
@@ -36,6 +41,8 @@ ORDERS = 24
 NEIGHBOURS = 6
 #: Standard errors that a signature's agreement may fall below the threshold.
 SLACK = 4.0
+#: Centres of a dense region that all its documents are paired with.
+CENTRES = 3
 
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64)).astype(np.uint32)
 _XOR, _TIMES = _SEEDS[:SIGNATURE, None], _SEEDS[SIGNATURE:, None] | np.uint32(1)
@@ -67,39 +74,124 @@ def _sketch(size: int):
     return sketch
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    """A matrix of bytes as a column of binaries of equal length."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+
+
+def _prefixes(signatures: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each signature in every order, as one integer each."""
+    step, wrapped = SIGNATURE // ORDERS, np.concatenate([signatures, signatures[:, :8]], axis=1)
+    turned = np.stack([wrapped[:, turn * step : turn * step + 8] for turn in range(ORDERS)], axis=1)
+    return np.ascontiguousarray(turned).view(">i8")[:, :, 0].astype(np.int64)
+
+
+def _region(turn: np.ndarray, prefix: np.ndarray) -> np.ndarray:
+    """One number for an order and the first four bytes in it."""
+    return (turn.astype(np.int64) << 32) | (prefix >> 32 & 0xFFFFFFFF)
+
+
+def _least(threshold: float) -> float:
+    """How many half bytes of two signatures agree at least, at a similarity of ``threshold``."""
+    share = threshold + (1 - threshold) / 16
+    return SIGNATURE * (share - SLACK * (share * (1 - share) / SIGNATURE) ** 0.5)
+
+
 def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` that are close in some order, with the number of agreeing bytes.
+    """Pairs ``a < b`` that are close in some order, with the number of agreeing half bytes.
 
     ``signatures`` has distinct ids ``doc_id`` and a ``signature``. Two documents that
     a partition's edge parts in one order still meet in the others.
     """
-    least = SIGNATURE * (threshold - SLACK * (threshold * (1 - threshold) / SIGNATURE) ** 0.5)
+    least = _least(threshold)
+
+    def in_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = _matrix(batch.column("signature"), SIGNATURE)
+            halves = (rows[:, ::2] & 15) | (rows[:, 1::2] << 4)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("doc_id").to_numpy(), ORDERS)), pa.array(np.tile(np.arange(ORDERS, dtype=np.int8), len(rows))),
+                 pa.array(_prefixes(rows).ravel()), _binary(np.repeat(halves, ORDERS, axis=0))], ["doc_id", "turn", "prefix", "halves"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, rows = np.zeros(0, np.int64), np.zeros((0, SIGNATURE), np.uint8)
+        ids, regions, rows = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, SIGNATURE), np.uint8)
         for batch in batches:
-            new = np.frombuffer(b"".join(batch.column("turned").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            fresh = len(ids)
-            ids, rows = np.concatenate([ids, batch.column("doc_id").to_numpy()]), np.concatenate([rows, new])
+            halves, fresh = _matrix(batch.column("halves"), SIGNATURE // 2), len(ids)
+            ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
+            regions = np.concatenate([regions, _region(batch.column("turn").to_numpy(), batch.column("prefix").to_numpy())])
+            rows = np.concatenate([rows, np.concatenate([halves & 15, halves >> 4], axis=1)])
             for back in range(1, NEIGHBOURS + 1):
                 at = np.arange(max(fresh, back), len(ids))
                 agree = (rows[at] == rows[at - back]).sum(axis=1)
                 # Orders follow each other in a partition, so a document can come next to itself.
                 close = (agree >= least) & (ids[at] != ids[at - back])
-                a, b = ids[at[close]], ids[at[close] - back]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree[close].astype(np.int32))],
-                    ["a", "b", "agree"])
-            ids, rows = ids[-NEIGHBOURS:], rows[-NEIGHBOURS:]
-
-    step = SIGNATURE // ORDERS
-    turned = F.concat(F.expr(f"substring(signature, turn * {step} + 1)"), F.expr(f"substring(signature, 1, turn * {step})"))
-    orders = (signatures.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"))
-              .select("doc_id", "turn", turned.alias("turned")))
-    # The turn is left out of what a pair is judged by: both rows of one order are turned alike.
-    ordered = orders.repartitionByRange("turn", "turned", "doc_id").sortWithinPartitions("turn", "turned", "doc_id")
-    return (ordered.select("doc_id", "turned").mapInArrow(neighbours, "a long, b long, agree int")
-            .groupBy("a", "b").agg(F.max("agree").alias("agree")))
+                yield _pairs(ids[at[close]], ids[at[close] - back], agree[close])
+            # A region with more documents than are paired here is told by a row without partner.
+            at = np.arange(max(fresh, NEIGHBOURS), len(ids))
+            dense = np.unique(regions[at[regions[at] == regions[at - NEIGHBOURS]]])
+            yield pa.RecordBatch.from_arrays([pa.array(dense), pa.nulls(len(dense), pa.int64()), pa.array(np.full(len(dense), -1, np.int32))], _PAIR)
+            ids, regions, rows = ids[-NEIGHBOURS:], regions[-NEIGHBOURS:], rows[-NEIGHBOURS:]
+
+    ordered = (signatures.select("doc_id", "signature").mapInArrow(in_orders, "doc_id long, turn byte, prefix long, halves binary")
+               .repartitionByRange("turn", "prefix", "doc_id").sortWithinPartitions("turn", "prefix", "doc_id"))
+    found = saved(ordered.mapInArrow(neighbours, "a long, b long, agree int").groupBy("a", "b").agg(F.max("agree").alias("agree")))
+    pairs = found.where("b is not null")
+    return pairs.unionByName(_with_centres(signatures, pairs, found.where("b is null").select(F.col("a").alias("region")), threshold)).distinct()
+
+
+_PAIR = ["a", "b", "agree"]
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32))], _PAIR)
+
+
+def _with_centres(signatures: DataFrame, pairs: DataFrame, dense: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of the documents in dense regions with the centres of their regions."""
+    least, send = _least(threshold), signatures.sparkSession.sparkContext.broadcast
+    wanted = send(bit_filter(dense, "region"))
+
+    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            prefixes = _prefixes(_matrix(batch.column("signature"), SIGNATURE))
+            numbers = _region(np.tile(np.arange(ORDERS), len(prefixes)), prefixes.ravel())
+            held = np.flatnonzero(may_hold(wanted.value, numbers))
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[held]), batch.column("doc_id").take(pa.array(held // ORDERS))], ["region", "doc_id"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            x, y = (_matrix(batch.column(name), SIGNATURE) & 15 for name in ("x", "y"))
+            agree = (x == y).sum(axis=1)
+            close = agree >= least
+            yield _pairs(batch.column("doc_id").to_numpy()[close], batch.column("centre").to_numpy()[close], agree[close])
+
+    members = saved(signatures.select("doc_id", "signature").mapInArrow(regions, "region long, doc_id long").join(dense, "region", "left_semi"))
+    # An original agrees with its neighbours far better than copies of it do with theirs.
+    surplus = F.floor(F.col("agree") - SIGNATURE * (threshold + (1 - threshold) / 16) + SIGNATURE**0.5 / 2)
+    closeness = (pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), surplus.alias("surplus")).where("surplus > 0")
+                 .groupBy("doc_id").agg(F.sum("surplus").alias("closeness")))
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("closeness"), "doc_id"))
+    centres = members.join(closeness, "doc_id").withColumn("rank", rank).where(F.col("rank") <= CENTRES)
+    met = (members.join(centres.select("region", F.col("doc_id").alias("centre")), "region").where("doc_id != centre")
+           .select("doc_id", "centre").distinct())
+    x = signatures.select("doc_id", F.col("signature").alias("x"))
+    y = signatures.select(F.col("doc_id").alias("centre"), F.col("signature").alias("y"))
+    return met.join(y, "centre").join(x, "doc_id").mapInArrow(compared, "a long, b long, agree int")
+
+
+def _packed(shingles: np.ndarray) -> np.ndarray:
+    """The leading 40 bits of sorted hashes: their first bytes, which compress well, then the others."""
+    return np.concatenate([(shingles >> np.uint64(56)).astype(np.uint8), (shingles >> np.uint64(24)).astype("<u4").view(np.uint8)])
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    count = len(data) // 5
+    return np.frombuffer(data, np.uint8, count).astype(np.uint64) << np.uint64(32) | np.frombuffer(data, "<u4", count, count)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -109,8 +201,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in slices(batches):
             keep = []
             for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True):
-                both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                keep.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
+                both = len(np.intersect1d(_unpacked(x), _unpacked(y), assume_unique=True))
+                keep.append(100 * both >= percent * ((len(x) + len(y)) // 5 - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -165,7 +257,7 @@ def _across(pairs: DataFrame, joined: DataFrame) -> DataFrame:
 
 def _sets_of(source: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
     """The full shingle sets of the documents that stand in a pair, and of a few others."""
-    return full_shingles(source, pairs, lambda text: shingle_set(text, shingle))
+    return full_shingles(source, pairs, lambda text: _packed(shingle_set(text, shingle)))
 
 
 def full_shingles(source: DataFrame, pairs: DataFrame, shingles: Callable[[bytes | None], np.ndarray]) -> DataFrame:

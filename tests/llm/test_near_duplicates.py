@@ -47,6 +47,15 @@ def test_components_match_all_pairs(documents, size):
     assert rows_of(near_duplicates.near_duplicates(documents(rows), shingle=size)) == plain(rows, size)
 
 
+def test_an_original_holds_thousands_of_edited_copies_together(documents):
+    # Each copy reaches 80 % with the original, hardly any two copies do with each other.
+    rows = [(k, prose(1000 + k, 100)) for k in range(300)] + [(9000, prose(7, 120))]
+    rows += [(10_000 + k, edited(prose(7, 120), 5, k)) for k in range(2000)]
+    found = near_duplicates.near_duplicates(documents(rows), shingle=2).collect()
+    assert {row.component_id for row in found if row.doc_id >= 9000} == {9000}
+    assert all(row.kept for row in found if row.doc_id < 9000)
+
+
 def test_repeated_and_null_ids_and_empty_tables(documents):
     found = rows_of(near_duplicates.near_duplicates(documents([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x y z")]), shingle=2))
     assert found == sorted([(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False), (None, 2, None, True)], key=repr)
