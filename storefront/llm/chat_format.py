@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from storefront.llm.arrays import slices
 
-_CONTROL = re.compile(r"(\\*)(### |</turn>)")
+_CONTROL = re.compile(r"### |</turn>")
+_ESCAPED = re.compile(r"\\(### |</turn>)")
+_OPEN = re.compile(r"(?<!\\)(?:### |</turn>)")
 _TURN = re.compile(r"### ([^:\n]*): (.*)\n</turn>\n", re.S)
 _ROLE = {"\\": "\\\\", ":": "\\c", "\n": "\\n"}
 _ROLE_BACK = {written: char for char, written in _ROLE.items()}
@@ -32,18 +34,27 @@ def escaped(text: str) -> str:
 
 
 def unescaped(text: str) -> str:
-    return _CONTROL.sub(lambda m: m[0][1:] if m[1] else m[0], text)
+    return _ESCAPED.sub(r"\1", text)
 
 
 def parse(turn: str) -> tuple[str, str, int, int] | None:
     """Role and text of a turn, and where its text stands; None if it breaks the grammar."""
     found = _TURN.fullmatch(turn)
-    if not found or any(not m[1] for m in _CONTROL.finditer(found[2])):
+    if not found or _OPEN.search(found[2]):
         return None
     role = re.sub(r"\\[\\cn]", lambda m: _ROLE_BACK[m[0]], found[1])
     return role, unescaped(found[2]), *found.span(2)
 
 
+def parse_conversation(formatted: str) -> list[tuple[str, str]] | None:
+    """Role and text of every turn of a whole conversation; None if it breaks the grammar.
+
+    No text holds the end of a turn unescaped, so that it tells the turns apart.
+    """
+    turns = [parse(turn) for turn in re.split(r"(?<=\n</turn>\n)", formatted) if turn]
+    return None if None in turns else [turn[:2] for turn in turns]
+
+
 def render(role: str, text: str) -> tuple[str, int, int]:
     """A turn that reads back as it was, and where its text stands in it."""
     marked, content = "".join(_ROLE.get(c, c) for c in role), text

@@ -13,6 +13,7 @@ so do headings and further articles that are not mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from storefront.llm.arrays import slices, texts_as_bytes
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?=[!?])|<(/?)([A-Za-z][^\s/>]*)", re.S)
+#: The rest of a tag, up to the first ``>`` outside quotes.
+_REST = re.compile(r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements without an end tag.
@@ -39,6 +42,11 @@ BESIDE = frozenset(
     "ad ads advert advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words beside these in such a label that leave no doubt about it. Others may turn its meaning, as in "social-impact".
+LAYOUT = frozenset(
+    "area aside bar block body bottom box btn button buttons center container content div entry fixed foot form global head hidden icon icons "
+    "id inner item items label left link links list main mobile module outer page panel post posts right row section signup site slot small "
+    "sticky text title top unit wrap wrapper".split())
 #: What a character counts in a form or in an element with such a word, against one outside.
 DOUBT = 0.1
 #: Elements inside a line of text; all others start and end a block.
@@ -59,6 +67,7 @@ class Element:
     parent: Element | None
     content: bool
     beside: bool = False
+    doubtful: bool = False
     children: list[Element | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -70,14 +79,19 @@ class Element:
         return [x for x in self.children if isinstance(x, Element)]
 
 
-def _beside(tag: str, attributes: str) -> bool:
-    """Whether a form or a label makes it likely that an element is beside the article."""
+def _beside(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether a form or a label makes it likely that an element is beside the article, and whether that is in doubt."""
     if tag == "form":
-        return True
+        return True, False
+    likely = False
     for found in _LABELS.findall(attributes) if "=" in attributes and tag not in ("html", "body", "article", "main") else ():
-        if not BESIDE.isdisjoint(re.split(r"[^a-z]+", "".join(found).lower())):
-            return True
-    return False
+        for label in "".join(found).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", label) if word}
+            if not BESIDE.isdisjoint(words):
+                likely = True
+                if words <= BESIDE | LAYOUT:
+                    return True, False
+    return likely, likely
 
 
 def _within(element: Element | None, tag: str) -> Element | None:
@@ -86,49 +100,91 @@ def _within(element: Element | None, tag: str) -> Element | None:
     return element
 
 
-def _close(element: Element, tags: set[str] | frozenset[str], scopes: frozenset[str]) -> Element:
-    """Leave the innermost open element with one of the tags; without one, stay."""
-    inner = element
-    while inner.parent:
-        if inner.tag in tags:
-            return inner.parent
-        if inner.tag in scopes:
-            break
-        inner = inner.parent
-    return element
+class OpenElements:
+    """The innermost open element, with counts that tell at once whether a tag is open around it.
+
+    ``inner`` counts the open tags since each open element in SCOPES, ``scopes`` those elements themselves.
+    """
+
+    def __init__(self, root: Element):
+        self.at, self.inner, self.scopes = root, [Counter()], Counter()
+
+    def enter(self, element: Element) -> None:
+        self.at = element
+        if element.tag in SCOPES:
+            self.scopes[element.tag] += 1
+            self.inner.append(Counter())
+        else:
+            self.inner[-1][element.tag] += 1
+
+    def close(self, *tags: str) -> None:
+        """Leave the innermost open element with one of the tags; without one in reach, stay."""
+        if any(self.scopes[tag] if tag in SCOPES else self.inner[-1][tag] for tag in tags):
+            while self._leave() not in tags:
+                pass
+
+    def _leave(self) -> str:
+        tag, self.at = self.at.tag, self.at.parent
+        if tag in SCOPES:
+            self.scopes[tag] -= 1
+            self.inner.pop()
+        else:
+            self.inner[-1][tag] -= 1
+        return tag
+
+
+def _rest_of_tag(html: str, start: int, last: int, quoted: bool) -> tuple[str, int, bool] | None:
+    """What stands in a tag from ``start`` on, where it ends, and whether quotes still count.
+
+    After a quote that never ends, tags end at the next ``>``, whatever is quoted.
+    """
+    if start > last:
+        return None
+    if quoted and (found := _REST.match(html, start)):
+        return found[1], found.end(), True
+    end = html.index(">", start)
+    return html[start:end], end + 1, False
 
 
 def parse(html: str) -> tuple[Element, list[Element]]:
     """The root and all elements in page order. Missing and stray end tags are put up with."""
     root = Element("", None, True)
-    at, position, order = root, 0, [root]
+    open_, position, order = OpenElements(root), 0, [root]
+    text_from, last, quoted = 0, html.rfind(">"), True
     while found := _MARKUP.search(html, position):
-        if at.content and found.start() > position:
-            at.children.append(html[position : found.start()])
         position = found.end()
-        end, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
+        end, tag, attributes = found[1], (found[2] or "").lower(), ""
+        if not found[0].startswith("<!--"):
+            rest = _rest_of_tag(html, position, last, quoted and bool(tag))
+            if rest is None:
+                break
+            attributes, position = rest[:2]
+            quoted = rest[2] if tag else quoted
+        if open_.at.content and found.start() > text_from:
+            open_.at.children.append(html[text_from : found.start()])
+        text_from = position
         if not tag:
             continue
         if end:
-            at = _close(at, {tag}, frozenset() if tag in SCOPES else SCOPES)
+            open_.close(tag)
             continue
         if tag not in INLINE and tag not in VOID:
-            at = _close(at, {"p"}, SCOPES)
+            open_.close("p")
         if tag in CLOSES:
-            at = _close(at, CLOSES[tag], SCOPES)
-        no_content = tag in NO_CONTENT or tag == "header" and not _within(at, "article") and not _within(at, "main")
-        element = Element(tag, at, at.content and not no_content)
-        element.beside = element.content and _beside(tag, attributes)
+            open_.close(*CLOSES[tag])
+        no_content = tag in NO_CONTENT or tag == "header" and not open_.scopes["article"] and not open_.scopes["main"]
+        element = Element(tag, open_.at, open_.at.content and not no_content)
         if element.content:
-            at.children.append(element)
+            element.beside, element.doubtful = _beside(tag, attributes)
+            open_.at.children.append(element)
             order.append(element)
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, position)
-            position = stop.end() if stop else len(html)
+            text_from = position = stop.end() if stop else len(html)
         elif tag not in VOID and not attributes.endswith("/"):
-            at = element
-    if at.content and position < len(html):
-        at.children.append(html[position:])
+            open_.enter(element)
+    if open_.at.content and text_from < len(html):
+        open_.at.children.append(html[text_from:])
     return root, order
 
 
@@ -149,10 +205,16 @@ def without_beside(root: Element, order: list[Element]) -> list[Element]:
     An element that outweighs all text outside such elements, even in doubt, is a wrapper of
     the article. It stays, and what is inside it is judged in the same way.
     """
-    free, weight = {}, {}
+    free, weight, links = {}, {}, {}
     for x in reversed(order):
-        own = 0 if x.tag == "a" else sum(len("".join(part.split())) for part in x.children if isinstance(part, str))
+        own = sum(len("".join(part.split())) for part in x.children if isinstance(part, str))
+        links[id(x)] = sum(links[id(y)] for y in x.elements()) + (own if x.tag == "a" else 0)
+        own = 0 if x.tag == "a" else own
         inner = x.elements() if x.tag != "a" else []
+        if x.doubtful:
+            # Such a part of an article holds plain text in paragraphs.
+            plain = own + sum(free[id(y)] for y in inner if not y.beside)
+            x.beside = plain < 4 * links[id(x)] or not any(y.tag == "p" for y in inner)
         free[id(x)] = own + sum(free[id(y)] for y in inner if not y.beside)
         weight[id(x)] = (own + sum(weight[id(y)] for y in inner)) * (DOUBT if x.beside else 1)
     outside, heap, at = free[id(root)], [], {id(x): k for k, x in enumerate(order)}
@@ -200,13 +262,20 @@ def core(root: Element, order: list[Element]) -> list[Element]:
         path.append(path[-1].parent)
     threshold, chosen = min(x.density for x in path), {id(best)}
     for below, above in zip(path, path[1:], strict=False):
-        chosen |= {id(x) for x in above.elements() if x is not below and (x.density >= threshold or _part(x))}
+        beside = above.elements()
+        for x, after in zip(beside, [*beside[1:], None], strict=True):
+            if x is not below and (x.density >= threshold and x.tag not in HEADINGS or _part(x, after)):
+                chosen.add(id(x))
     return [x for x in order if id(x) in chosen]
 
 
-def _part(element: Element) -> bool:
+def _part(element: Element, after: Element | None) -> bool:
     """Whether an element next to the core belongs to the text however short it is."""
-    return element.tag in HEADINGS or element.tag in ("article", "header", "hgroup") and 2 * element.link_chars < element.chars
+    if element.tag in HEADINGS:
+        # A heading goes with what it introduces.
+        return after is None or not after.chars or 2 * after.link_chars < after.chars
+    plain = 2 * element.link_chars < element.chars
+    return plain and (element.tag in ("article", "header", "hgroup") or any(x.tag == "p" for x in element.elements()))
 
 
 def _blocks(element: Element) -> Iterator[str]:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from storefront.llm.chat_format import digests, format_turns, parse, render, unescaped
+from storefront.llm.chat_format import digests, format_turns, parse, parse_conversation, render, unescaped
 
 PIECES = st.lists(st.sampled_from(["### ", "#", "\\", "</turn>", "</turn", ">", "\n", ": ", "user", "é", " "])).map("".join)
 
@@ -20,6 +20,20 @@ def test_every_turn_reads_back(role, text):
     assert unescaped(turn[start:end]) == text
 
 
+@given(st.lists(st.tuples(PIECES, PIECES), max_size=5))
+def test_a_whole_conversation_reads_back(turns):
+    assert parse_conversation("".join(render(*turn)[0] for turn in turns)) == turns
+
+
+def test_other_text_is_no_conversation():
+    assert parse_conversation("### user: a\n</turn>\nb") is None
+
+
+def test_long_runs_of_backslashes_take_linear_time():
+    for text in ("\\" * 1_000_000, "\\" * 1_000_000 + "### "):
+        assert parse(render("user", text)[0])[:2] == ("user", text)
+
+
 @pytest.mark.parametrize("turn", ["", "### user: a", "### user: a\n</turn>\nb", "### user: ### b: c\n</turn>\n", "user: a\n</turn>\n"])
 def test_other_text_is_no_turn(turn):
     assert parse(turn) is None

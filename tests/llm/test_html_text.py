@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import perf_counter
+
 import pytest
 
 from storefront.llm.html_text import extract_text, main_text
@@ -25,6 +27,12 @@ PAGES = [
      "<article><a>More to read</a></article></main>", "\n".join(["Title"] + ["First part of the text."] * 9 + ["Short part."])),
     (f"<article><p>Before.</p><article>{'<p>A long quoted text.</p>' * 9}</article><p>After.</p></article>",
      "\n".join(["Before."] + ["A long quoted text."] * 9 + ["After."])),
+    (f"<article>{'<p>First part of the text.</p>' * 9}<section class='social-impact'><p>What it means for people.</p></section>"
+     "<div class='social-links'><p>Tell your friends about it.</p></div></article>",
+     "\n".join(["First part of the text."] * 9 + ["What it means for people."])),
+    (f"<body><div><div class=text>{'<p>First part of the text.</p>' * 9}</div><div><p>The end.</p></div>"
+     "<h3>You may also like</h3><ul><li><a>Another text</a><li><a>One more</a></ul></div></body>",
+     "\n".join(["First part of the text."] * 9 + ["The end."])),
     ("<ul><li>one<li>two</ul>", "one\ntwo"),
     ("<nav>only a menu</nav>", ""),
     ("<!-- open comment <p>x</p>", ""),
@@ -43,6 +51,13 @@ def test_whole_texts_of_any_length_and_depth():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("page", ["<i>x</b>", '<a "', "<div><header>x", "<p><table><i><div>x", "<a ", "</"])
+def test_bad_pages_take_linear_time(page):
+    started = perf_counter()
+    main_text(page * 60_000)
+    assert perf_counter() - started < 10
+
+
 def test_every_row_has_a_text(spark):
     rows = [(1, "u", None, 1), (1, "u", None, 1), (None, None, "x", 2), (3, "v", "<p>é</p>", 3)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text long")
