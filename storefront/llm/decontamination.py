@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders, other
 words into lower case without punctuation. A text with names of several words has a second
 form, in which each such name is one placeholder, so that a name may stand for a longer one. Runs of
-template words of a document are joined by hash with those of the benchmark. Runs found in one
+template words of a document are joined by hash with those of the benchmark. A capital at the start of a sentence and a
+unit without its number count as placeholders in one more form, if the same word is one close by. Runs found in one
 place of a document are judged together: each value in the item stands for the value that most of its
 occurrences have in the document, and runs with other values do not count unless they are verbatim.
 """
@@ -26,6 +27,8 @@ from storefront.llm.staging import saved
 
 #: Words in a window; shorter items are one window, down to the least length.
 WINDOW, LEAST_WORDS = 8, 5
+#: Words within which a placeholder makes the same word one.
+NEAR = 60
 #: Words in a name; more capitals in a row are a title.
 NAME_WORDS = 4
 REMEMBERED = 300_000
@@ -59,9 +62,9 @@ class Words(dict):
         self[written] = place
         return place
 
-    def template(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes of the text's template words, the values behind them, and which are placeholders."""
-        codes, values, open_ = [], [], []
+    def template(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Codes of the text's template words, the values behind them, which are placeholders, and each word's kind."""
+        codes, values, open_, kinds = [], [], [], []
         words, before = (text or b"").split(), np.array([True])
         number = np.array([False])
         for k in range(0, len(words), REMEMBERED // 2):
@@ -77,8 +80,9 @@ class Words(dict):
             codes.append(np.where(placed, kind, self.codes[at]))
             values.append(self.values[at])
             open_.append(placed)
+            kinds.append(kind)
             before, number = end[-1:], kind[-1:] == NUMBER
-        return tuple(np.concatenate(x) if x else np.zeros(0, kind) for x, kind in ((codes, "u8"), (values, "u8"), (open_, "?")))
+        return tuple(np.concatenate(x) if x else np.zeros(0, kind) for x, kind in ((codes, "u8"), (values, "u8"), (open_, "?"), (kinds, "u1")))
 
 
 def _one_name(codes: np.ndarray, values: np.ndarray, placed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
@@ -96,10 +100,35 @@ def _one_name(codes: np.ndarray, values: np.ndarray, placed: np.ndarray) -> tupl
     return codes[keep], values[keep], placed[keep]
 
 
+def _repeated(codes: np.ndarray, values: np.ndarray, placed: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The same template with names and units as placeholders where the same word is one close by; None if there are none."""
+    named = (kinds == NAME) | (kinds == UNIT)
+    known, open_ = np.flatnonzero(named & placed), np.flatnonzero(named & ~placed)
+    open_ = open_[np.isin(values[open_], values[known])]
+    if not len(open_):
+        return None
+    # Sorted by value and place, the nearest placeholder of a value is next to where a word belongs.
+    known = known[np.lexsort((known, values[known]))]
+    _, number = np.unique(values[np.concatenate([known, open_])], return_inverse=True)
+    keys = number[: len(known)] * len(codes) + known
+    wanted = number[len(known) :] * len(codes) + open_
+    after = np.searchsorted(keys, wanted)
+    gaps = [np.abs(keys[np.clip(at, 0, len(keys) - 1)] - wanted) for at in (after - 1, after)]
+    same = [number[: len(known)][np.clip(at, 0, len(keys) - 1)] == number[len(known) :] for at in (after - 1, after)]
+    found = open_[(gaps[0] <= NEAR) & same[0] | (gaps[1] <= NEAR) & same[1]]
+    if not len(found):
+        return None
+    codes, placed = codes.copy(), placed.copy()
+    codes[found], placed[found] = kinds[found], True
+    return codes, values, placed
+
+
 def _forms(words: Words, text: bytes | None) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    template = words.template(text)
-    short = _one_name(*template)
-    return [template, short] if short else [template]
+    *template, kinds = words.template(text)
+    forms = [tuple(template)]
+    if repeated := _repeated(*template, kinds):
+        forms.append(repeated)
+    return forms + [short for form in forms if (short := _one_name(*form))]
 
 
 def _runs(form: tuple[np.ndarray, np.ndarray, np.ndarray], size: int) -> np.ndarray:

@@ -24,8 +24,8 @@ from storefront.llm.staging import saved
 
 #: Vectors in a block of candidates and of queries, and vectors that the rotation is fitted on.
 BLOCK, QUERIES, SAMPLE = 4096, 512, 2000
-#: Groups that the blocks are dealt to; each query block is sent to every one.
-LANES = 64
+#: Groups that the blocks are dealt to, at least, and vectors in one at most; each query block is sent to every group.
+LANES, LANE = 64, 1 << 20
 
 _BLOCK = "size int, block long, lane int, longest double, ids binary, vectors binary"
 _HIT = "query_id long, vec_id long, score long"
@@ -38,7 +38,7 @@ def quantized(embedding: Column, scale: int = 256) -> Column:
     return F.when(whole & (F.size(embedding) > 0), numbers)
 
 
-def _blocks(length: int):
+def _blocks(length: int, lanes: int):
     """Rows ``vec_id, vector, norm`` as blocks of at most ``length`` vectors of the same size."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +53,7 @@ def _blocks(length: int):
                     values = vectors.take(pa.array(rows)).flatten().to_numpy()
                     block = (part << 32) + number
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(size)], pa.int32()), pa.array([block]), pa.array([(part + number) % LANES], pa.int32()),
+                        [pa.array([int(size)], pa.int32()), pa.array([block]), pa.array([(part + number) % lanes], pa.int32()),
                          pa.array([norms[rows].max()]), pa.array([ids[rows].tobytes()], pa.binary()), pa.array([values.tobytes()], pa.binary())],
                         [x.split()[0] for x in _BLOCK.split(", ")])
                     number += 1
@@ -61,10 +61,10 @@ def _blocks(length: int):
     return blocks
 
 
-def _axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+def _axes(vectors: DataFrame, count: int) -> dict[int, np.ndarray]:
     """Principal axes of a bounded sample, for each vector size in it."""
     by_size: dict[int, list] = {}
-    share = min(1.0, SAMPLE / max(1, vectors.count()))
+    share = min(1.0, SAMPLE / max(1, count))
     for row in vectors.select("vector").sample(share, seed=1).limit(2 * SAMPLE).collect():
         by_size.setdefault(len(row["vector"]), []).append(row["vector"])
     found = {size: np.array(rows) for size, rows in by_size.items()}
@@ -102,7 +102,7 @@ def _best(hits: DataFrame, top: int) -> DataFrame:
 
 
 def _with_least(queries: DataFrame) -> DataFrame:
-    """Blocks of queries with the score that each answer must reach, sent to every lane."""
+    """Blocks of queries with the score that each answer must reach."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,8 +120,7 @@ def _with_least(queries: DataFrame) -> DataFrame:
                            (part.column("vec_id").to_numpy(), least, part.column("vector").flatten().to_numpy()))],
                         ["size", "query_block", "reach", "query_ids", "least", "queries"])
 
-    blocks = queries.mapInArrow(gather, "size int, query_block long, reach double, query_ids binary, least binary, queries binary")
-    return blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    return queries.mapInArrow(gather, "size int, query_block long, reach double, query_ids binary, least binary, queries binary")
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, top: int = 5) -> DataFrame:
@@ -136,20 +135,26 @@ def largest_products(vectors: DataFrame, queries: DataFrame, top: int = 5) -> Da
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)).alias("norm")
     pick = lambda df: df.where("vec_id is not null and vector is not null").select(F.col("vec_id").cast("long"), "vector", norm)
     candidates, asked = pick(vectors), saved(pick(queries).dropDuplicates(["vec_id"]))
-    axes = _axes(candidates)
+    count = candidates.count()
+    axes, lanes = _axes(candidates, count), max(LANES, count // LANE)
     ordered = candidates.repartitionByRange(F.desc("norm"), "vec_id").sortWithinPartitions(F.desc("norm"), "vec_id")
-    blocks = saved(ordered.mapInArrow(_blocks(BLOCK), _BLOCK))
+    blocks = saved(ordered.mapInArrow(_blocks(BLOCK, lanes), _BLOCK))
 
     def search(part: DataFrame, least: DataFrame) -> DataFrame:
-        pairs = part.join(_with_least(least), ["lane", "size"]).where("longest * (1 + 1e-9) >= reach")
+        pairs = part.join(least, ["lane", "size"]).where("longest * (1 + 1e-9) >= reach")
         return pairs.groupBy("lane", "size", "block", "query_block").applyInArrow(_scored(top, axes), _HIT)
 
-    # The first block has the longest vectors, one for each size of vector.
+    def everywhere(rows: DataFrame, lanes: int) -> DataFrame:
+        return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+
+    # The first block has the longest vectors, one for each size of vector. Its copies share the query blocks.
     head = blocks.groupBy("size").agg(F.min("block").alias("block"))
-    first = saved(_best(search(blocks.join(head, ["size", "block"]), asked.withColumn("least", F.lit(float("-inf")))), top))
+    copies = min(lanes, -(-asked.count() // QUERIES)) or 1
+    opening = _with_least(asked.withColumn("least", F.lit(float("-inf")))).withColumn("lane", F.pmod(F.xxhash64("query_block"), F.lit(copies)).cast("int"))
+    first = saved(_best(search(everywhere(blocks.join(head, ["size", "block"]).drop("lane"), copies), opening), top))
     reached = first.where(F.col("rank") == top).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
     bounded = asked.join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
-    rest = search(blocks.join(head, ["size", "block"], "left_anti"), bounded)
+    rest = search(blocks.join(head, ["size", "block"], "left_anti"), everywhere(_with_least(bounded), lanes))
     return _best(first.drop("rank").unionByName(rest), top).select("query_id", "rank", "vec_id", "score")
 
 

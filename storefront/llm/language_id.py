@@ -15,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -150,15 +151,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has a language.
+    """The rows of ``docs`` whose text has a language, with all their columns.
 
-    A model that has learned nothing, for want of labels, keeps every text with a letter.
+    Where ``lang`` is null, it gets the predicted language. A model that has learned nothing, for want of labels, keeps
+    every text with a letter and fills in nothing.
     """
-    speaks = (lambda text: model.predict(text)[0] != UNKNOWN) if model.languages else has_letter
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.filter(pa.array([speaks(text) for text in texts_as_bytes(batch)], pa.bool_()))
+            texts, known = texts_as_bytes(batch), batch.column("lang")
+            if model.languages:
+                found = [model.predict(text)[0] for text in texts]
+                filled = pc.coalesce(known, pa.array(found, known.type))
+                batch = batch.set_column(batch.schema.get_field_index("lang"), "lang", filled)
+                yield batch.filter(pa.array([lang != UNKNOWN for lang in found], pa.bool_()))
+            else:
+                yield batch.filter(pa.array(list(map(has_letter, texts)), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

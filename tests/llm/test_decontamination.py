@@ -50,6 +50,15 @@ def test_names_of_another_length(spark, documents):
     assert set(got) == set(back) == {(1, 0)} and min(got[1, 0].share, back[1, 0].share) > 0.8 and got[1, 0].exchanged == 2
 
 
+def test_names_at_sentence_starts_and_units_without_numbers(spark, documents):
+    # Made-up word problems for the test.
+    item = "Tom runs 5 km every day. Mia runs 3 km every day. How many km do Tom and Mia run in one week?"
+    other = "Lea runs 9 miles every day. Ben runs 4 miles every day. How many miles do Lea and Ben run in one week?"
+    clean = "Tom likes tea. Mia likes milk. How many cups do Tom and Mia drink if they stay for one more week?"
+    got = found(spark, documents, [(1, f"{prose(5, 300)} {other} {prose(6, 300)}"), (2, clean), (3, item)], [(0, item)])
+    assert set(got) == {(1, 0), (3, 0)} and got[1, 0].share > 0.8 and got[1, 0].exchanged >= 3
+
+
 def test_one_odd_value_does_not_hide_the_rest(spark, documents):
     item = " ".join(f"{prose(k, 9)} Anna" for k in range(3)) + f" {prose(4, 9)}"
     copy = "Ana".join(item.rsplit("Anna", 1))

@@ -42,6 +42,7 @@ def test_held_out_texts_and_odd_ones(spark, documents):
     docs = documents(odd)
     kept = language_id.with_language(docs, learned)
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {904, 905, 906, None}
+    assert all(row.lang in WORDS for row in kept.collect()) and kept.where("doc_id = 906").first().lang == "en"
 
 
 def test_one_language_and_none(spark, documents):
