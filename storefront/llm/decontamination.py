@@ -31,7 +31,7 @@ WINDOW, LEAST_WORDS = 8, 5
 NEAR = 60
 #: Words in a name; more capitals in a row are a title.
 NAME_WORDS = 4
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 UNITS = frozenset(
     "mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams pound pounds lb ounce ounces ton tons "
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months "
@@ -52,12 +52,14 @@ class Words(dict):
         self.codes, self.kinds, self.values, self.ends = (np.zeros(REMEMBERED, kind) for kind in ("u8", "u1", "u8", "?"))
 
     def __missing__(self, written: bytes) -> int:
-        word = _EDGES.sub("", written.decode("utf-8", "replace"))
+        word = written.decode("utf-8", "replace")
+        # Most words are letters only, without edges to trim or digits.
+        word = word if word.isalpha() else _EDGES.sub("", word)
         low = word.lower()
-        kind = (NUMBER if any(c.isdigit() for c in word) else UNIT if low in UNITS
+        kind = (NUMBER if not word.isalpha() and any(map(str.isdigit, word)) else UNIT if low in UNITS
                 else NAME if word[:1].isupper() and not word[1:].isupper() else WORD)
         place = len(self)
-        self.values[place] = self.codes[place] = xxh3_64_intdigest(low.encode())
+        self.values[place] = self.codes[place] = xxh3_64_intdigest(low)
         self.kinds[place], self.ends[place] = kind, written[-1:] in b".!?:"
         self[written] = place
         return place
@@ -103,7 +105,10 @@ def _one_name(codes: np.ndarray, values: np.ndarray, placed: np.ndarray) -> tupl
 def _repeated(codes: np.ndarray, values: np.ndarray, placed: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """The same template with names and units as placeholders where the same word is one close by; None if there are none."""
     named = (kinds == NAME) | (kinds == UNIT)
-    known, open_ = np.flatnonzero(named & placed), np.flatnonzero(named & ~placed)
+    known = np.flatnonzero(named & placed)
+    if not len(known):
+        return None
+    open_ = np.flatnonzero(named & ~placed)
     open_ = open_[np.isin(values[open_], values[known])]
     if not len(open_):
         return None

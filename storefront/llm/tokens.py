@@ -20,12 +20,14 @@ from tokenizers import Tokenizer
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k"
-REMEMBERED = 150_000
-#: A space beside other white space, where splitting at every space would change the ids.
-_UNEVEN = re.compile(r" (?:\s|$)")
+REMEMBERED = 300_000
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
+class UnevenSpaces(Exception):
+    """A space stands beside other white space, where splitting at every space would change the ids."""
+
+
 class WordIds(dict):
     """Ids of words that follow a single space, as bytes of 32-bit integers."""
 
@@ -37,6 +39,8 @@ class WordIds(dict):
         self.plain = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise UnevenSpaces
         if len(word) > 64 or " " in word or "<|" in word:
             return self.whole(" " + word)
         if len(self) >= REMEMBERED:
@@ -53,8 +57,14 @@ class WordIds(dict):
         The split never joins a word to what precedes its space, so words can be
         encoded one by one, except around runs of white space.
         """
-        first, *rest = _BETWEEN_WORDS.split(text) if _UNEVEN.search(text) else text.split(" ")
-        return np.frombuffer(self.whole(first) + b"".join(map(self.__getitem__, rest)), np.uint32)
+        try:
+            return self._joined(text.split(" "))
+        except UnevenSpaces:
+            return self._joined(_BETWEEN_WORDS.split(text))
+
+    def _joined(self, words: list[str]) -> np.ndarray:
+        first = self.whole(words[0])
+        return np.frombuffer(first + b"".join(map(self.__getitem__, words[1:])), np.uint32)
 
 
 @lru_cache(maxsize=2)
