@@ -238,21 +238,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = saved(_sets_of(source, pairs, shingle))
     links = saved(_confirmed(_best(pairs, 2), sets, percent))
     joined = saved(connected_components(links))
-    apart = _across(pairs, joined)
-    links = links.unionByName(saved(_confirmed(apart, sets, percent)))
-    joined = saved(connected_components(links))
+    more = saved(_confirmed(_across(pairs, joined), sets, percent))
     heads = (groups.join(joined, F.col("first_id") == F.col("node"), "left")
              .select("content", F.coalesce("component", "first_id").alias("component_id")))
+    if not more.isEmpty():
+        # The later links join whole components, which are few.
+        between = _across(more, joined).select(F.col("a_in").alias("a"), F.col("b_in").alias("b"))
+        wider = saved(connected_components(between))
+        heads = (heads.join(wider, F.col("component_id") == F.col("node"), "left")
+                 .select("content", F.coalesce("component", "component_id").alias("component_id")))
     return (rows.join(heads, "content", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def _across(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs whose documents are in different components so far."""
+    """Pairs whose documents are in different components so far, with these as ``a_in`` and ``b_in``."""
     of = lambda end: joined.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
     return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b", "agree"))
+            .withColumns({"a_in": F.coalesce("a_in", "a"), "b_in": F.coalesce("b_in", "b")}).where("a_in != b_in"))
 
 
 def _sets_of(source: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
