@@ -21,16 +21,11 @@ FIELDS = [(name, kind) for name, kind in jsonlines.BUSINESS_FIELDS if name == "b
 _PLACE = "struct<line_id: bigint, file_name: string, delivery_date: date>"
 
 
-def stage_lines(lines: DataFrame, source: str, path: str) -> None:
-    """Decode the delivered lines of a source into ``path``, rejected ones apart with their reason."""
+def stage_lines(lines: DataFrame, source: str, path: str, keep: tuple[str, ...]) -> None:
+    """Decode the delivered lines of a source into ``path`` with the fields to ``keep``, rejected ones apart with their reason."""
+    classify = {"business": jsonlines.classify_business_lines, "review": jsonlines.classify_review_lines}[source]
     place = F.struct("line_id", "file_name", "delivery_date").alias("line_no")
-    named = lines.where(F.col("source") == source).select(place, "value")
-    if source == "business":
-        classified, keep = jsonlines.classify_business_lines(named, [name for name, _ in FIELDS]), [name for name, _ in FIELDS]
-    else:
-        keep = ["review_id", "date"]
-        classified = jsonlines.classify_review_lines(named, keep)
-    jsonlines.stage_delivery(classified, keep, path, source)
+    jsonlines.stage_delivery(classify(lines.where(F.col("source") == source).select(place, "value"), keep), keep, path, source)
 
 
 def staged_records(spark: SparkSession, path: str, fields) -> DataFrame:
@@ -38,6 +33,16 @@ def staged_records(spark: SparkSession, path: str, fields) -> DataFrame:
     return jsonlines.read_staged(spark, path, "accepted", fields, _PLACE).select("line_no.*", *[name for name, _ in fields])
 
 
+def staged_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines: ``line_id, file_name, delivery_date``, the raw ``value`` and the ``reason``."""
+    return jsonlines.read_staged(spark, path, "rejected", line_no=_PLACE).select("line_no.*", "value", "reason")
+
+
+def first_nights(lines: DataFrame, source: str) -> DataFrame:
+    """The ``night`` on which each ``file_name`` of a source first came."""
+    return lines.where(F.col("source") == source).groupBy("file_name").agg(F.min("delivery_date").alias("night"))
+
+
 def versions(records: DataFrame, nights: DataFrame) -> DataFrame:
     """One row per version of a business, with the nights it starts and ends.
 
@@ -62,11 +67,10 @@ def business_history(lines: DataFrame, output: str) -> DataFrame:
     and ``history``.
     """
     spark = lines.sparkSession
-    stage_lines(lines, "business", f"{output}/delivery")
+    stage_lines(lines, "business", f"{output}/delivery", tuple(name for name, _ in FIELDS))
     records = staged_records(spark, f"{output}/delivery", FIELDS)
     records.where("business_id is null").write.parquet(f"{output}/without_id")
-    nights = lines.where("source = 'business'").groupBy("file_name").agg(F.min("delivery_date").alias("night"))
-    found = versions(records.where("business_id is not null"), nights)
+    found = versions(records.where("business_id is not null"), first_nights(lines, "business"))
     found.write.parquet(f"{output}/history")
     return spark.read.schema(found.schema).parquet(f"{output}/history")
 
