@@ -5,11 +5,13 @@ Bloom filters tells which keys are listed: the first filter holds the listed key
 next one the corpus's keys that the first takes for listed by mistake, the next one the
 listed keys that this one catches, and so on until a filter makes no mistake. Over the
 keys of the corpus the answer is exact. The filters are short arrays in the query's plan;
-everything else is built-in functions over the urls.
+everything else is built-in functions over the urls. A long list is dealt to several cascades,
+of which a plan holds only a few at a time.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil, log2
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 
 from storefront.llm.staging import saved
 
-#: Most bits of one filter (1 MB); enough for about half a million keys.
-MOST_BITS = 1 << 23
+#: Most listed keys of one cascade. A filter takes under 50 bits a key, so it stays below 1 MB in any corpus.
+MOST_KEYS = 1 << 17
+#: Cascades in one plan; the verdicts so far are saved in between.
+CASCADES = 4
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -68,8 +72,6 @@ class BloomFilter:
         """A filter of the column ``key`` that takes about ``count`` of ``others`` other keys for its own."""
         per_key = 2 + 1.44 * log2(1 + others / count)
         bits = 64 * ceil(count * per_key / 64)
-        if bits > MOST_BITS:
-            raise ValueError(f"{count} keys need {bits} bits; a filter has at most {MOST_BITS}")
         hashes = max(1, round(0.69 * per_key))
         places = F.explode(F.array(*(cls._place(F.col("key"), bits, salt, i) for i in range(hashes))))
         rows = (keys.select(places.alias("place")).select(F.expr("place div 64").alias("word"), F.expr("shiftleft(1L, cast(place % 64 as int))").alias("bit"))
@@ -89,9 +91,10 @@ class BloomFilter:
 
 def cascade(listed: list[str], universe: DataFrame, universe_size: int) -> list[BloomFilter]:
     """Filters that tell the ``listed`` keys from all others in the column ``key`` of ``universe``."""
-    inside = universe.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sorted(set(listed))))).alias("key"))
+    listed = sorted(set(listed))
+    inside = universe.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(listed)), "array<string>")).alias("key"))
     outside, filters = universe, []
-    own, own_size, other, other_size = inside, len(set(listed)), None, universe_size
+    own, own_size, other, other_size = inside, len(listed), None, universe_size
     while own_size:
         filters.append(BloomFilter.build(own, own_size, other_size, salt=len(filters)))
         if other is None:
@@ -111,13 +114,14 @@ def is_listed(key: Column, filters: list[BloomFilter]) -> Column:
     return answer
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, otherwise: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, otherwise: str = "allow", most_keys: int = MOST_KEYS) -> DataFrame:
     """The longest rule that fits each url, and its verdict.
 
     A rule fits its host and all subdomains if the url's path starts with the rule's.
     ``pages`` needs ``page_id`` and ``url``; other columns are left out. Returns
     ``page_id, host, path, rule, verdict`` for every row. A url that no rule fits, or that
-    is null or has no ``://``, has a null rule and the verdict ``otherwise``.
+    is null or has no ``://``, has a null rule and the verdict ``otherwise``. A cascade holds up to
+    ``most_keys`` rules; a longer list takes more of them.
     """
     lengths = sorted({len(rule.key) - rule.key.index("/") for rule in rules})
     host, path = host_and_path(F.col("url"))
@@ -125,16 +129,25 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, otherwise: str
     universe = urls.select(F.explode(keys_of(F.col("host"), F.col("path"), lengths)).alias("key"))
     size = universe.agg(F.approx_count_distinct("key")).first()[0]
 
-    def fitting(verdict: str) -> Column:
-        """The rules with this verdict that fit, with their lengths."""
-        filters = cascade([rule.key for rule in rules if rule.verdict == verdict], universe, size)
-        return F.transform(F.filter("keys", lambda key: is_listed(key, filters)),
-                           lambda key: F.struct(F.length(key).alias("length"), key.alias("rule"), F.lit(verdict).alias("verdict")))
-
-    best = F.array_max(F.concat(*(fitting(verdict) for verdict in sorted({rule.verdict for rule in rules}))))
-    return (urls.withColumn("keys", keys_of(F.col("host"), F.col("path"), lengths)).withColumn("best", best)
-            .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
-                    F.coalesce(F.col("best.verdict"), F.lit(otherwise)).alias("verdict")))
+    def fitting(listed: list[str], verdict: str) -> Column:
+        """The longest of these rules that fits, with its length."""
+        filters = cascade(listed, universe, size)
+        return F.array_max(F.transform(F.filter("keys", lambda key: is_listed(key, filters)),
+                                       lambda key: F.struct(F.length(key).alias("length"), key.alias("rule"), F.lit(verdict).alias("verdict"))))
+
+    parts = []
+    for verdict in sorted({rule.verdict for rule in rules}):
+        listed = [rule.key for rule in rules if rule.verdict == verdict]
+        parts += [(listed[k : k + most_keys], verdict) for k in range(0, len(listed), most_keys)]
+    judged = urls.withColumn("keys", keys_of(F.col("host"), F.col("path"), lengths))
+    best = F.lit(None).cast("struct<length: int, rule: string, verdict: string>")
+    for k in range(0, len(parts), CASCADES):
+        judged = judged.withColumn("best", F.array_max(F.array(best, *(fitting(*part) for part in parts[k : k + CASCADES]))))
+        best = F.col("best")
+        if k + CASCADES < len(parts):
+            judged = saved(judged)
+    return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"),
+                         F.coalesce(F.col("best.verdict"), F.lit(otherwise)).alias("verdict"))
 
 
 def judge_urls_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,3 +32,16 @@ def test_pipeline_over_a_folder(spark, tmp_path, documents):
     documents([(1, prose(1, 30)), (2, prose(2, 30))]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_rows_that_repeat_an_id_are_judged_one_by_one(spark, tmp_path):
+    rows = [(1, prose(1, 100)), (1, prose(2, 100)), (2, prose(2, 100)), (3, prose(3, 100)), (3, prose(3, 100)), (None, prose(4, 100)), (None, prose(4, 100)),
+            (None, prose(1, 100)), (4, prose(5, 100)), (4, prose(6, 100)), (None, prose(6, 100) + " end"), (5, None), (5, ""), (5, None)]
+    spark.createDataFrame([(i, text, "en", "s", 0) for i, text in rows], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(6, 100))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    told = lambda found: sorted(((row.doc_id, row.text) for row in found.collect()), key=repr)
+    once = [rows[k] for k in (0, 1, 3, 5, 8, 9, 11, 12, 13)]
+    assert told(corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))) == sorted(once, key=repr)
+    clean = [row for k, row in enumerate(rows) if k not in (9, 10)]
+    assert told(corpus_pipeline.drop_benchmark_items(spark, docs, str(tmp_path))) == sorted(clean, key=repr)

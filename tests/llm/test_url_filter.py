@@ -35,6 +35,22 @@ def test_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_a_long_list_takes_several_cascades(spark):
+    urls = [f"http://h{k}.net/a/{k}" for k in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = tuple(url_filter.Rule("block" if k % 3 else "allow", f"h{k}.net/" + "a/" * (k % 2)) for k in range(0, 600, 2)) + url_filter.RULES
+    found = url_filter.judge_urls(pages, rules, most_keys=40).collect()
+    assert {row.page_id: (row.rule, row.verdict) for row in found} == {
+        k: (f"h{k}.net/", "block" if k % 3 else "allow") if k % 2 == 0 else (None, "allow") for k in range(300)}
+
+
+def test_a_full_cascade(spark):
+    listed = [f"k{k}" for k in range(url_filter.MOST_KEYS)]
+    universe = spark.range(0, 2 * len(listed), 1).select(F.concat(F.lit("k"), "id").alias("key"))
+    filters = url_filter.cascade(listed, universe, 2 * len(listed))
+    assert universe.where(url_filter.is_listed(F.col("key"), filters)).count() == len(listed)
+
+
 def test_cascade_is_exact_over_its_keys(spark):
     universe = spark.range(4000).select(F.concat(F.lit("k"), "id").alias("key"))
     listed = [f"k{k}" for k in range(0, 4000, 4)]
