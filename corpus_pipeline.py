@@ -6,7 +6,7 @@ all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm import decontamination, language_id, line_dedup, near_duplicates, packing
@@ -26,15 +26,33 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return kept.select(*(text.get(name, F.col(f"carried.`{name}`")) for name in docs.columns))
 
 
+def _numbered(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns with a number for each row, as rows may share an id or have none.
+
+    ``docs`` are stored files, so that every reading gives the same numbers.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("row"), *columns)
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose numbers are in the column ``row``."""
+    return _numbered(docs, F.struct("*").alias("doc")).join(rows, "row", "left_anti").select("doc.*")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; rows without an id stay."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept and doc_id is not null")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, if any has one."""
+    found = near_duplicates.near_duplicates(_numbered(docs, "text").withColumnRenamed("row", "doc_id"))
+    groups = found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")).join(_numbered(docs, "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = groups.groupBy("group").agg(first, F.count("*").alias("rows")).where("rows > 1").select("group", F.col("first.row").alias("kept"))
+    return _without(docs, groups.join(kept, "group").where("row != kept").select("row"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    return decontamination.without_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    texts = _numbered(docs, "text").withColumnRenamed("row", "doc_id")
+    found = decontamination.find_benchmark_items(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, found.select(F.col("doc_id").alias("row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
